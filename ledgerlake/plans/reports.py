@@ -585,3 +585,55 @@ def approx_distinct_users_by_segment(spark: SparkSession, tables_dir: str) -> Da
 def approx_deposit_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile deposit amount per currency."""
     return approx.amount_quantiles(Sources(spark, tables_dir).fact(DEPOSITS))
+
+
+# -- streams ---------------------------------------------------------------------------
+def _stream_lake(spark: SparkSession, tables_dir: str, name: str, specs, derive=(),
+                 late_limit_days: int | None = None) -> Lake:
+    from ledgerlake.streaming import upkeep
+
+    lake = _lake(spark, name)
+    users = Sources(spark, tables_dir).users if "user_daily_snapshot" in derive else None
+    upkeep.run(spark, tables_dir, lake, specs, upkeep.checkpoint_path(lake, name), users=users,
+               derive=derive, late_limit_days=late_limit_days)
+    return lake
+
+
+def stream_clean_deposits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trusted deposits kept current from the deposit feed read as a stream."""
+    lake = _stream_lake(spark, tables_dir, "stream-deposits", (DEPOSITS,))
+    return jobs.read_trusted(lake, DEPOSITS).select(*_trusted_cols(DEPOSITS))
+
+
+def stream_user_daily_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-account daily snapshot kept current from the three event feeds as streams."""
+    lake = _stream_lake(spark, tables_dir, "stream-snapshot", (EVENTS, DEPOSITS, WITHDRAWALS),
+                        derive=("user_daily_snapshot",))
+    return jobs.read_curated(lake, "user_daily_snapshot")
+
+
+def stream_daily_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily segment statistics kept current, revising days when late lines or levels arrive."""
+    lake = _stream_lake(spark, tables_dir, "stream-stats", (DEPOSITS, WITHDRAWALS, LEVELS),
+                        derive=("daily_stats",))
+    return jobs.read_curated(lake, "daily_stats")
+
+
+def stream_last_login(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each account's latest plain login kept current from the login feed as a stream."""
+    lake = _stream_lake(spark, tables_dir, "stream-last-login", (EVENTS,), derive=("last_login",))
+    from pyspark.sql import types as T
+    schema = T.StructType([T.StructField("user_id", T.StringType()),
+                           T.StructField("last_login", T.TimestampNTZType())])
+    return lake.read(CURATED, "last_login", schema)
+
+
+FINALIZE_AFTER_DAYS = 2
+
+
+def stream_daily_stats_finalized(spark: SparkSession, tables_dir: str,
+                                 delay_days: int = FINALIZE_AFTER_DAYS) -> DataFrame:
+    """Daily statistics that ignore lines landing more than ``delay_days`` after their day ends."""
+    lake = _stream_lake(spark, tables_dir, "stream-stats-final", (DEPOSITS, WITHDRAWALS, LEVELS),
+                        derive=("daily_stats",), late_limit_days=delay_days)
+    return jobs.read_curated(lake, "daily_stats")
