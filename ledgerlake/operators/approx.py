@@ -7,7 +7,7 @@ few kilobytes whatever the number of accounts, and sketches of several currencie
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.models import DEPOSIT, SEGMENT
@@ -34,9 +34,9 @@ def approx_daily_stats(rows: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     sketches, so no second pass over account-level rows is needed.
     """
     sk = daily_stats_sketches(rows, lg_k)
-    active = (sk.groupBy("date", "level", "jurisdiction")
-              .agg(F.hll_sketch_estimate(F.hll_union_agg("users_sketch")).alias("total_active_users")))
-    return (sk.join(active, ["date", "level", "jurisdiction"])
+    segment = Window.partitionBy("date", "level", "jurisdiction")
+    active = F.hll_sketch_estimate(F.hll_union_agg("users_sketch").over(segment))
+    return (sk.withColumn("total_active_users", active)
             .select("date", "currency", "level", "jurisdiction",
                     F.col("total_active_users").cast("bigint").alias("total_active_users"),
                     F.hll_sketch_estimate("withdrawal_users_sketch").cast("bigint")

@@ -179,15 +179,23 @@ def daily_stats(rows: DataFrame) -> DataFrame:
     """Daily statistics per currency, level and jurisdiction from ``segment_rows``.
 
     ``total_active_users`` is the segment's count over all currencies, repeated on each
-    currency row; it cannot be summed across currencies.
+    currency row; it cannot be summed across currencies. It comes from the same single
+    pass as the money totals: each account's first row in a (day, level, jurisdiction)
+    is flagged (a window over at most currencies x kinds rows), the flags are summed
+    per currency row, and a window over the small aggregated output adds them up per
+    segment.
     """
     is_dep = F.col("kind") == DEPOSIT
-    money = rows.groupBy(*SEGMENT).agg(
+    per_account = Window.partitionBy("user_id", "date", "level", "jurisdiction").orderBy("currency", "kind")
+    flagged = rows.withColumn("_first", (F.row_number().over(per_account) == 1).cast("bigint"))
+    money = flagged.groupBy(*SEGMENT).agg(
+        F.sum("_first").alias("_first_here"),
         F.count_if(~is_dep).alias("total_distinct_withdrawal_users"),
         F.count_if(is_dep).alias("total_distinct_deposit_users"),
         F.coalesce(F.sum(F.when(~is_dep, F.col("amount"))), F.lit(0.0)).alias("total_withdrawal_amount"),
         F.coalesce(F.sum(F.when(is_dep, F.col("amount"))), F.lit(0.0)).alias("total_deposit_amount"))
-    return (money.join(active_users_by_segment(rows), ["date", "level", "jurisdiction"])
+    segment = Window.partitionBy("date", "level", "jurisdiction")
+    return (money.withColumn("total_active_users", F.sum("_first_here").over(segment).cast("bigint"))
             .select("date", "currency", "level", "jurisdiction", "total_active_users",
                     "total_distinct_withdrawal_users", "total_distinct_deposit_users",
                     "total_withdrawal_amount", "total_deposit_amount"))
