@@ -98,3 +98,17 @@ def test_user_list_keeps_exact_text(spark):
     assert got == [" abc", "0000000657", "abc"]
     rep = cleaning.user_list_report(users).collect()[0]
     assert (rep.raw_lines, rep.after_dedup, rep.after_keys, rep.kept) == (6, 5, 3, 3)
+
+
+def test_rejected_plus_kept_equals_lines_on_sample(spark, data_dir):
+    import os
+
+    from ledgerlake.sources import feeds as feed_io
+    from ledgerlake.specs import TIMESTAMPED_FEEDS
+
+    folder = os.path.join(data_dir, "sf0.001")
+    for spec in TIMESTAMPED_FEEDS:
+        lines = feed_io.with_line_id(feed_io.read_feed(spark, feed_io.feed_path(folder, spec.landing), spec))
+        kept = cleaning.clean_feed(lines, spec).count()
+        rejected = cleaning.rejected_lines(lines, spec, spec.landing).count()
+        assert kept + rejected == lines.count(), spec.landing
