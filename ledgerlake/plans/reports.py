@@ -559,12 +559,24 @@ def restart_after_stop(spark: SparkSession, tables_dir: str, stop_after_writes:
 
 
 def reload_late_days(spark: SparkSession, tables_dir: str, cutoff: str = CUTOFF) -> DataFrame:
-    """Load lines landed before the cutoff, then reload only the days that got late lines."""
+    """Load lines landed before the cutoff; then load the new days and reload only late days.
+
+    The second run is what a run at the cutoff does: days on or after the cutoff's date
+    are loaded for the first time, and earlier days are reloaded only when lines
+    arrived for them after the cutoff. Every other day keeps its files.
+    """
+    from ledgerlake.sources.lake import RAW
+
     lake = _lake(spark, "reload-late")
     jobs.run_etl_range(lake, Sources(spark, tables_dir, landed_before=cutoff).feeds, SPAN_START, SPAN_END)
     feeds = Sources(spark, tables_dir).feeds
-    days = [r[0] for r in jobs.late_days(feeds, cutoff).select("batch_date").distinct().collect()]
-    jobs.reload_days(lake, feeds, days)
+    late = {r[0].isoformat() for r in jobs.late_days(feeds, cutoff).select("batch_date").distinct().collect()}
+    jobs.ingest(lake, feeds)
+    first_new = cutoff[:10]
+    new = {d for s in TIMESTAMPED_FEEDS for d in lake.days(RAW, s.landing, "batch_date") if d >= first_new}
+    days = sorted(late | new)
+    jobs.clean(lake, days=days, authoritative=True)
+    jobs.load(lake, days=days)
     return jobs.read_curated(lake, "user_daily_snapshot")
 
 
