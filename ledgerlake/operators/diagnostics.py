@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions import has_text, strict_bigint
@@ -86,3 +86,20 @@ def late_days(lines: DataFrame, spec: TableSpec, feed: str, cutoff) -> DataFrame
                          & (F.col("batch_date") < F.to_date(t)))
             .groupBy("batch_date").agg(F.count(F.lit(1)).alias("late_lines"))
             .select(F.lit(feed).alias("feed"), "batch_date", "late_lines"))
+
+
+def level_changes_by_day(fact_levels: DataFrame) -> DataFrame:
+    """Per day and jurisdiction: first levels granted, upgrades and downgrades.
+
+    Each level-fact row is compared with the previous row of its account and
+    jurisdiction (by day); the window holds at most one row per day, so its size is
+    bounded by the calendar. A row with the same level as before counts as unchanged.
+    """
+    w = Window.partitionBy("user_id", "jurisdiction").orderBy("batch_date")
+    prev = F.lag("level").over(w)
+    steps = fact_levels.select("user_id", "jurisdiction", "batch_date", "level", prev.alias("_prev"))
+    return (steps.groupBy(F.col("batch_date").alias("date"), "jurisdiction")
+            .agg(F.count_if(F.col("_prev").isNull()).alias("first_levels"),
+                 F.count_if(F.col("level") > F.col("_prev")).alias("upgrades"),
+                 F.count_if(F.col("level") < F.col("_prev")).alias("downgrades"),
+                 F.count_if(F.col("level") == F.col("_prev")).alias("unchanged")))

@@ -649,3 +649,8 @@ def stream_daily_stats_finalized(spark: SparkSession, tables_dir: str,
     lake = _stream_lake(spark, tables_dir, "stream-stats-final", (DEPOSITS, WITHDRAWALS, LEVELS),
                         derive=("daily_stats",), late_limit_days=delay_days)
     return jobs.read_curated(lake, "daily_stats")
+
+
+def level_changes_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day and jurisdiction: first levels granted, upgrades, downgrades, unchanged."""
+    return diagnostics.level_changes_by_day(Sources(spark, tables_dir).fact_levels)

@@ -103,3 +103,25 @@ def test_frequent_depositors_until_and_through_day(spark):
     assert analytics.frequent_depositors(fact, "2023-01-05", 5).count() == 0
     got = analytics.frequent_depositors(fact, "2023-01-07", 5, whole_day=True).collect()
     assert [r.qty_deposits for r in got] == [7]
+
+
+def test_level_changes_by_day_against_brute_force(spark):
+    from ledgerlake.operators.diagnostics import level_changes_by_day
+
+    rows = [lvl("a", "MX", 1, "2023-01-01"), lvl("a", "MX", 3, "2023-01-03"), lvl("a", "MX", 2, "2023-01-05"),
+            lvl("a", "BR", 2, "2023-01-03"), lvl("b", "MX", 0, "2023-01-03"), lvl("b", "MX", 0, "2023-01-05")]
+    fact = models.fact_user_level(trusted(spark, LEVELS, rows))
+    got = {(str(r.date), r.jurisdiction): (r.first_levels, r.upgrades, r.downgrades, r.unchanged)
+           for r in level_changes_by_day(fact).collect()}
+    # brute force: walk each account's history in day order
+    expected = {}
+    hist = {}
+    for r in sorted(rows, key=lambda r: r[0]):
+        day, user, jur, level = str(r[0]), r[1], r[2], r[3]
+        prev = hist.get((user, jur))
+        cell = list(expected.get((day, jur), (0, 0, 0, 0)))
+        idx = 0 if prev is None else 1 if level > prev else 2 if level < prev else 3
+        cell[idx] += 1
+        expected[(day, jur)] = tuple(cell)
+        hist[(user, jur)] = level
+    assert got == expected
