@@ -40,8 +40,9 @@ def active_users_by_day(snapshot: DataFrame, transacting_only: bool = False) ->
 
 def users_without_deposit(dim_user: DataFrame, deposit: DataFrame) -> DataFrame:
     """Accounts of the user dimension with no curated deposit, of any status."""
-    return (dim_user.join(deposit.select("user_id"), "user_id", "left_anti")
-            .select("user_id", "last_login"))
+    # Distinct ids first: a hot account becomes one row per map task before the shuffle.
+    depositors = deposit.select("user_id").distinct()
+    return dim_user.join(depositors, "user_id", "left_anti").select("user_id", "last_login")
 
 
 def latest_level_per_jurisdiction(dim_user_jurisdiction: DataFrame) -> DataFrame:

@@ -47,11 +47,7 @@ class Sources:
     def __init__(self, spark: SparkSession, tables_dir: str, landed_before: str | None = None,
                  drop_day: str | None = None):
         self.spark = spark
-        self.feeds = feed_io.read_feeds(spark, tables_dir)
-        if landed_before is not None:
-            t = F.lit(landed_before).cast("timestamp_ntz")
-            self.feeds = {k: (v.where(F.col("landed_at") < t) if "landed_at" in v.columns else v)
-                          for k, v in self.feeds.items()}
+        self.feeds = feed_io.read_feeds(spark, tables_dir, landed_before=landed_before)
         if drop_day is not None:
             from ledgerlake.functions import event_day
             d = F.lit(drop_day).cast("date")

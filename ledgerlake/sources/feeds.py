@@ -55,11 +55,17 @@ def with_line_id(df: DataFrame) -> DataFrame:
 
 
 def read_feeds(spark: SparkSession, tables_dir: str, fmt: str = "parquet",
-               with_ids: bool = True) -> dict[str, DataFrame]:
-    """All five landing feeds of a folder, keyed by landing table name."""
+               with_ids: bool = True, landed_before: str | None = None) -> dict[str, DataFrame]:
+    """All five landing feeds of a folder, keyed by landing table name.
+
+    ``landed_before`` keeps only lines that landed before that instant; the filter sits
+    below the line identity so it reaches the scan (row groups outside it are skipped).
+    """
     out = {}
     for spec in ALL_FEEDS:
         df = read_feed(spark, feed_path(tables_dir, spec.landing, fmt), spec, fmt)
+        if landed_before is not None and spec.time_col:
+            df = df.where(F.col("landed_at") < F.lit(landed_before).cast("timestamp_ntz"))
         out[spec.landing] = with_line_id(df) if with_ids and spec.time_col else df
     return out
 
