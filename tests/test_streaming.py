@@ -43,3 +43,29 @@ def test_stream_clean_deposits_matches_batch_across_restart(spark, data_dir):
     expected = cleaning.clean_feed(feed_io.read_feed(spark, src, DEPOSITS), DEPOSITS).drop("landed_at")
     assert got.count() == expected.count()
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_finalized_stream_ignores_lines_after_the_delay(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from ledgerlake.functions import event_day
+    from ledgerlake.operators import models
+    from ledgerlake.plans import reports
+    from ledgerlake.specs import LEVELS, WITHDRAWALS
+
+    folder = os.path.join(data_dir, "sf0.001")
+    got = reports.stream_daily_stats_finalized(spark, folder, delay_days=2)
+    src = reports.Sources(spark, folder)
+
+    def on_time(spec):
+        lines = src.lines(spec)
+        close = F.date_add(event_day(spec.time_col), 3).cast("timestamp_ntz")
+        return cleaning.clean_feed(lines.where(F.col("landed_at") < close), spec)
+
+    levels = models.fact_user_level(on_time(LEVELS))
+    expected = models.daily_stats(models.segment_rows(on_time(DEPOSITS), on_time(WITHDRAWALS), levels))
+    cols = ["date", "currency", "level", "jurisdiction", "total_active_users",
+            "total_distinct_deposit_users", "total_distinct_withdrawal_users"]
+    a, b = got.select(*cols), expected.select(*cols)
+    assert a.count() == b.count()
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
