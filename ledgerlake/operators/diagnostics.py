@@ -103,3 +103,34 @@ def level_changes_by_day(fact_levels: DataFrame) -> DataFrame:
                  F.count_if(F.col("level") > F.col("_prev")).alias("upgrades"),
                  F.count_if(F.col("level") < F.col("_prev")).alias("downgrades"),
                  F.count_if(F.col("level") == F.col("_prev")).alias("unchanged")))
+
+
+FINAL_STATUSES = ("completed", "failed", "cancelled")
+
+
+def settlement_latency(lines: DataFrame, spec: TableSpec) -> DataFrame:
+    """Per settlement day, currency and final status: how long transactions stayed pending.
+
+    Every line that passes the type rules counts, since the trusted layer keeps only a
+    day's last line per id. Per id, ``pending_at`` is its earliest pending event time
+    and the settlement is its last landed line with a final status; ids without both
+    are left out. Grouping by id is partially aggregated, so ids never skew.
+    """
+    from ledgerlake.operators.cleaning import validate_schema
+
+    typed = validate_schema(lines, spec)
+    final = F.col("tx_status").isin(*FINAL_STATUSES)
+    per_id = typed.groupBy("id").agg(
+        F.min(F.when(F.col("tx_status") == "pending", F.col("event_timestamp"))).alias("pending_at"),
+        F.max_by(F.struct("event_timestamp", "tx_status", "currency"),
+                 F.when(final, F.struct("landed_at", "event_timestamp"))).alias("_final"))
+    settled = (per_id.where(F.col("pending_at").isNotNull() & F.col("_final").isNotNull())
+               .select(F.to_date("_final.event_timestamp").alias("date"),
+                       F.col("_final.currency").alias("currency"),
+                       F.col("_final.tx_status").alias("final_status"),
+                       F.timestamp_diff("SECOND", F.col("pending_at"), F.col("_final.event_timestamp"))
+                       .alias("_latency")))
+    return (settled.groupBy("date", "currency", "final_status")
+            .agg(F.count(F.lit(1)).alias("settled"),
+                 F.avg("_latency").alias("avg_latency_seconds"),
+                 F.max("_latency").alias("max_latency_seconds")))

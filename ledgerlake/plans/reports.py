@@ -650,3 +650,8 @@ def stream_daily_stats_finalized(spark: SparkSession, tables_dir: str,
 def level_changes_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per day and jurisdiction: first levels granted, upgrades, downgrades, unchanged."""
     return diagnostics.level_changes_by_day(Sources(spark, tables_dir).fact_levels)
+
+
+def deposit_settlement_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per settlement day, currency and final status: how long deposits stayed pending."""
+    return diagnostics.settlement_latency(Sources(spark, tables_dir).lines(DEPOSITS), DEPOSITS)

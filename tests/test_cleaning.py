@@ -112,3 +112,39 @@ def test_rejected_plus_kept_equals_lines_on_sample(spark, data_dir):
         kept = cleaning.clean_feed(lines, spec).count()
         rejected = cleaning.rejected_lines(lines, spec, spec.landing).count()
         assert kept + rejected == lines.count(), spec.landing
+
+
+def test_settlement_latency_against_brute_force(spark):
+    from ledgerlake.operators.diagnostics import settlement_latency
+
+    rows = [
+        ("1", "2023-01-01 10:00:00", "u", "5.00", "usd", "pending", TS(2023, 1, 1, 10)),
+        ("1", "2023-01-01 10:30:00", "u", "5.00", "usd", "completed", TS(2023, 1, 1, 10, 31)),
+        ("2", "2023-01-01 23:00:00", "u", "1.0", "btc", "pending", TS(2023, 1, 1, 23)),
+        ("2", "2023-01-02 01:00:00", "u", "1.0", "btc", "failed", TS(2023, 1, 2, 1)),
+        ("3", "2023-01-02 09:00:00", "u", "1.0", "btc", "pending", TS(2023, 1, 2, 9)),
+        ("3", "2023-01-02 09:10:00", "u", "1.0", "btc", "failed", TS(2023, 1, 2, 9, 10)),
+        ("4", "2023-01-02 09:00:00", "u", "1.0", "btc", "completed", TS(2023, 1, 2, 9)),
+        ("5", "2023-01-02 09:00:00", "u", "1.0", "btc", "pending", TS(2023, 1, 2, 9)),
+        ("5", "not-a-date", "u", "1.0", "btc", "completed", TS(2023, 1, 2, 10)),
+    ]
+    lines = deposit_lines(spark, rows)
+    got = {(str(r.date), r.currency, r.final_status): (r.settled, r.avg_latency_seconds, r.max_latency_seconds)
+           for r in settlement_latency(lines, DEPOSITS).collect()}
+    # brute force over the valid lines
+    pend, fin = {}, {}
+    for i, ts, _, _, cur, status, landed in rows:
+        if ts == "not-a-date":
+            continue
+        t = dt.datetime.fromisoformat(ts)
+        if status == "pending":
+            pend[i] = min(pend.get(i, t), t)
+        elif landed >= fin.get(i, (TS.min,))[0]:
+            fin[i] = (landed, t, status, cur)
+    expected = {}
+    for i in pend.keys() & fin.keys():
+        _, t, status, cur = fin[i]
+        key = (str(t.date()), cur, status)
+        expected.setdefault(key, []).append((t - pend[i]).total_seconds())
+    expected = {k: (len(v), sum(v) / len(v), max(v)) for k, v in expected.items()}
+    assert got == expected
