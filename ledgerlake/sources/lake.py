@@ -95,11 +95,10 @@ class Lake:
         if days is not None:
             wanted = sorted({_day_text(d) for d in days})
             df = df.where(F.col(day_col).isin(wanted)) if wanted else df.limit(0)
-        # Range partitioning on the day keeps each day in few files and few tasks,
-        # while its sampled bounds give a day holding a large share of the rows
-        # several tasks of its own, so no single writer gets a hot day.
-        n = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        (df.repartitionByRange(n, F.col(day_col)).write.mode("errorifexists")
+        # Rebalancing on the day keeps each day in few files, and adaptive execution
+        # splits a day holding a large share of the rows over several writers using
+        # the shuffle's own statistics (no extra sampling pass over the input).
+        (df.hint("rebalance", day_col).write.mode("errorifexists")
          .partitionBy(day_col).parquet(staging))
         staged = {n.split("=", 1)[1] for n in self._list_dirs(staging) if n.startswith(f"{day_col}=")}
         if days is None:
