@@ -42,3 +42,46 @@ def test_csv_round_trip_keeps_text(spark):
     write_csv(df, path)
     got = sorted(tuple(r) for r in read_csv_text(spark, path, ["user_id", "last_login"]).collect())
     assert got == [(" 0007 ", "2023-01-01 10:00:05"), ("A,b", None)]
+
+
+def test_csv_feed_bound_by_header_name(spark):
+    import os
+    import tempfile
+
+    from ledgerlake.operators import cleaning
+    from ledgerlake.sources.feeds import read_feed
+    from ledgerlake.specs import DEPOSITS
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    path = os.path.join(folder, "deposit_feed.csv")
+    # columns in another order than declared, an extra column, and padded text
+    with open(path, "w") as f:
+        f.write("landed_at,currency,extra,amount,user_id,id,tx_status,event_timestamp\n")
+        f.write("2023-01-01 10:00:01,usd,x,10.50, u1 ,0001,completed,2023-01-01T10:00:00Z\n")
+        f.write("2023-01-01 10:00:02,usd,x,,u2,2,pending,2023-01-01 11:00:00\n")
+    lines = read_feed(spark, path, DEPOSITS, fmt="csv")
+    assert lines.columns == [*DEPOSITS.names, "landed_at"]
+    rows = sorted(tuple(r) for r in cleaning.clean_feed(lines, DEPOSITS).drop("landed_at").collect())
+    assert rows == [
+        (D(2023, 1, 1), 1, TS(2023, 1, 1, 10), " u1 ", 10.5, "usd", "completed"),
+        (D(2023, 1, 1), 2, TS(2023, 1, 1, 11), "u2", None, "usd", "pending"),
+    ]
+
+
+def test_missing_feed_raises(spark):
+    import pytest
+
+    from ledgerlake.sources.feeds import read_feed
+    from ledgerlake.specs import USERS
+
+    with pytest.raises(FileNotFoundError):
+        read_feed(spark, "/tmp/no-such-folder-for-this-test/user_list.parquet", USERS)
+
+
+def test_views_answer_sql(spark):
+    from ledgerlake.plans import analytics
+
+    df = snap(spark, [("a", "2023-01-01"), ("b", "2023-01-01"), ("a", "2023-01-02")])
+    analytics.register_views(spark, {"user_daily_snapshot": df})
+    got = spark.sql("SELECT date, count(*) AS n FROM user_daily_snapshots GROUP BY date ORDER BY date").collect()
+    assert [(str(r.date), r.n) for r in got] == [("2023-01-01", 2), ("2023-01-02", 1)]
