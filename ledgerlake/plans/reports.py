@@ -17,6 +17,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake.functions import event_day
 from ledgerlake.operators import approx, cleaning, diagnostics, merges, models
 from ledgerlake.plans import analytics, jobs
 from ledgerlake.sources import feeds as feed_io
@@ -49,11 +50,11 @@ class Sources:
         self.spark = spark
         self.feeds = feed_io.read_feeds(spark, tables_dir, landed_before=landed_before)
         if drop_day is not None:
-            from ledgerlake.functions import event_day
+            # Remove every line whose event falls on that day, as if its feeds were emptied.
             d = F.lit(drop_day).cast("date")
-            self.feeds = {k: (v.where(~F.coalesce(event_day(s.time_col) == d, F.lit(False)))
-                              if s.time_col else v)
-                          for k, v in self.feeds.items() for s in [_spec(k)]}
+            for spec in TIMESTAMPED_FEEDS:
+                on_day = F.coalesce(event_day(spec.time_col) == d, F.lit(False))
+                self.feeds[spec.landing] = self.feeds[spec.landing].where(~on_day)
 
     def lines(self, spec) -> DataFrame:
         return self.feeds[spec.landing]
@@ -88,11 +89,6 @@ class Sources:
         return merges.latest_per_id(builder(self.trusted(spec)))
 
 
-def _spec(landing: str):
-    from ledgerlake.specs import BY_LANDING
-    return BY_LANDING[landing]
-
-
 def _lake(spark: SparkSession, name: str) -> Lake:
     return Lake(spark, jobs.work_root(spark, name))
 
