@@ -64,10 +64,9 @@ def ingest(lake: Lake, feeds: dict[str, DataFrame], specs=TIMESTAMPED_FEEDS) ->
         if LINE_ID not in lines.columns:
             lines = lines.withColumn(LINE_ID, F.monotonically_increasing_id())
         dated = lines.withColumn("batch_date", event_day(spec.time_col))
-        lake.replace_days(dated.where(F.col("batch_date").isNotNull()), RAW, spec.landing,
-                          "batch_date", complete=True)
-        lake.replace_table(dated.where(F.col("batch_date").isNull()).drop("batch_date"),
-                           QUARANTINE, spec.landing)
+        # One pass: dated lines become raw day partitions, the rest the quarantine table.
+        lake.replace_days(dated, RAW, spec.landing, "batch_date", complete=True,
+                          nulls_to=(QUARANTINE, spec.landing))
     if USERS.landing in feeds:
         lake.replace_table(feeds[USERS.landing].select("user_id"), RAW, USERS.landing)
     return ingest_report(lake, specs)

@@ -82,7 +82,8 @@ class Lake:
 
     # -- writes ------------------------------------------------------------
     def replace_days(self, df: DataFrame, layer: str, table: str, day_col: str,
-                     days: Iterable | None = None, complete: bool = False) -> list[str]:
+                     days: Iterable | None = None, complete: bool = False,
+                     nulls_to: tuple[str, str] | None = None) -> list[str]:
         """Make each day in ``days`` hold exactly ``df``'s rows for that day.
 
         ``days`` defaults to the days present in ``df``; with ``complete`` the table
@@ -100,6 +101,19 @@ class Lake:
         # the shuffle's own statistics (no extra sampling pass over the input).
         (df.hint("rebalance", day_col).write.mode("errorifexists")
          .partitionBy(day_col).parquet(staging))
+        if nulls_to is not None:
+            # Spark writes rows with a null partition value under this folder name.
+            null_dir = f"{staging}/{day_col}=__HIVE_DEFAULT_PARTITION__"
+            side = self.path(*nulls_to)
+            side_trash = self._scratch()
+            if self.exists(side):
+                self._rename(side, side_trash)
+            if self.exists(null_dir):
+                self._rename(null_dir, side)
+            else:
+                self._fs(side).mkdirs(self._path(side))
+            self._delete(side_trash)
+            self._committed(*nulls_to)
         staged = {n.split("=", 1)[1] for n in self._list_dirs(staging) if n.startswith(f"{day_col}=")}
         if days is None:
             existing = set(self.days(layer, table, day_col)) if complete else set()

@@ -85,3 +85,24 @@ def test_views_answer_sql(spark):
     analytics.register_views(spark, {"user_daily_snapshot": df})
     got = spark.sql("SELECT date, count(*) AS n FROM user_daily_snapshots GROUP BY date ORDER BY date").collect()
     assert [(str(r.date), r.n) for r in got] == [("2023-01-01", 2), ("2023-01-02", 1)]
+
+
+def test_ingest_splits_days_and_quarantine_in_one_pass(spark):
+    from pyspark.sql import functions as F
+
+    from ledgerlake.sources.lake import QUARANTINE
+    from ledgerlake.specs import DEPOSITS
+
+    def feed(rows):
+        return spark.createDataFrame(rows, DEPOSITS.raw_schema).withColumn("_line", F.monotonically_increasing_id())
+
+    lk = lake(spark)
+    good = ("1", "2023-01-01 10:00:00", "u", "1", "usd", "completed", TS(2023, 1, 1))
+    bad = ("2", "31/12/2023 10:00", "u", "1", "usd", "completed", TS(2023, 1, 1))
+    report = jobs.ingest(lk, {"deposit_feed": feed([good, bad, good])}, specs=(DEPOSITS,))
+    got = sorted((str(r.batch_date), r.lines) for r in report.collect())
+    assert got == [("2023-01-01", 2), ("None", 1)]
+    # a later complete dump without bad lines empties the quarantine
+    report = jobs.ingest(lk, {"deposit_feed": feed([good])}, specs=(DEPOSITS,))
+    assert sorted((str(r.batch_date), r.lines) for r in report.collect()) == [("2023-01-01", 1)]
+    assert lk.exists(lk.path(QUARANTINE, "deposit_feed"))
