@@ -10,6 +10,9 @@ from ledgerlake.specs import DEPOSITS, EVENTS, LEVELS
 TS = dt.datetime
 
 
+# Feed lines in these tests are made up, including the deliberately broken values.
+
+
 def deposit_lines(spark, rows):
     """rows: (id, event_timestamp, user_id, amount, currency, tx_status, landed_at)."""
     return spark.createDataFrame(rows, DEPOSITS.raw_schema)

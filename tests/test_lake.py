@@ -11,6 +11,9 @@ from ledgerlake.specs import DIM_USER_SCHEMA, SNAPSHOT_SCHEMA
 D, TS = dt.date, dt.datetime
 
 
+# Rows and feed lines in these tests are made up, including the broken timestamp.
+
+
 def lake(spark):
     return Lake(spark, jobs.work_root(spark, "test-" + uuid.uuid4().hex[:6]))
 

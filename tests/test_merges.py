@@ -17,6 +17,9 @@ TS = dt.datetime
 LOAD = "2023-01-02"
 
 
+# Target and increment rows in these tests are made up.
+
+
 def ids(df, col="id"):
     return sorted(r[col] for r in df.collect())
 

@@ -9,6 +9,9 @@ from ledgerlake.specs import DEPOSITS, EVENTS, LEVELS, WITHDRAWALS
 D, TS = dt.date, dt.datetime
 
 
+# Accounts, amounts and levels in these tests are made up.
+
+
 def trusted(spark, spec, rows):
     return spark.createDataFrame(rows, spec.trusted_schema)
 
