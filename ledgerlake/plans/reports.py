@@ -12,7 +12,6 @@ for; every function also accepts them as keyword arguments.
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
