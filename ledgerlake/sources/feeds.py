@@ -70,15 +70,15 @@ def read_feeds(spark: SparkSession, tables_dir: str, fmt: str = "parquet",
     return out
 
 
-def number_lines(df: DataFrame, order_col: str = "landed_at", out_col: str = "line_no") -> DataFrame:
-    """Number rows 1, 2, 3 ... in ascending ``order_col`` without a single-task window.
+def number_lines(df: DataFrame, order_cols=("landed_at",), out_col: str = "line_no") -> DataFrame:
+    """Number rows 1, 2, 3 ... in ascending ``order_cols`` without a single-task window.
 
     A range-partitioned sort spreads the rows; each row takes an id whose high bits
     name its partition. The sorted rows are checkpointed so both passes below see the
     same ids; then per-partition row counts (one row per partition) give each
     partition's offset, and a broadcast join of those offsets numbers every row.
     """
-    ids = (df.orderBy(order_col)
+    ids = (df.orderBy(*order_cols)
            .withColumn("_mid", F.monotonically_increasing_id())
            .checkpoint(eager=True))
     part = F.shiftright(F.col("_mid"), 33)
@@ -99,6 +99,8 @@ def scan_feed_in_order(spark: SparkSession, path: str, landing: str = "deposit_f
                        fmt: str = "parquet") -> DataFrame:
     """A landing feed with ``line_no`` numbering its lines in landing order."""
     spec = BY_LANDING[landing]
-    df = read_feed(spark, path, spec, fmt)
-    numbered = number_lines(df, "landed_at", "line_no")
+    # The scan identity breaks landed_at ties, so a long run of exact copies (which share
+    # landed_at) still splits over several sort partitions.
+    df = with_line_id(read_feed(spark, path, spec, fmt))
+    numbered = number_lines(df, ("landed_at", LINE_ID), "line_no")
     return numbered.select("line_no", *spec.names, "landed_at")
