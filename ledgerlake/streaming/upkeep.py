@@ -81,6 +81,11 @@ class Upkeep:
             return [], good.limit(0)
         stored = self.lake.read(STATE, name, _state_schema(spec), "batch_date").where(
             day_condition("batch_date", days=days))
+        # Accounts whose rows may change: those of the batch and of the stored lines of its
+        # days. Written before the state files are swapped, since ``stored`` reads them.
+        touched_name = f"{spec.name}_touched_accounts"
+        self.lake.replace_table(stored.select("user_id").unionByName(good.select("user_id")).distinct(),
+                                STATE, touched_name)
         both = stored.unionByName(good.select(*_state_schema(spec).fieldNames()))
         latest = cleaning.keep_last(cleaning.with_event_day(both, spec), cleaning.dedup_keys(spec))
         self.lake.replace_days(latest.select(*_state_schema(spec).fieldNames()), STATE, name,
@@ -88,7 +93,8 @@ class Upkeep:
         fresh = self.lake.read(STATE, name, _state_schema(spec), "batch_date").where(
             day_condition("batch_date", days=days))
         self.lake.replace_days(cleaning.clean_feed(fresh, spec), TRUSTED, spec.name, "batch_date", days)
-        return days, stored.select("user_id").unionByName(good.select("user_id"))
+        accounts = T.StructType([T.StructField("user_id", T.StringType())])
+        return days, self.lake.read(STATE, touched_name, accounts)
 
     def __call__(self, batch: DataFrame, epoch: int) -> None:
         batch = batch.persist()
@@ -121,11 +127,17 @@ class Upkeep:
                                 CURATED, "user_level", "batch_date", level_days)
             days = set(tx_days)
             if level_days:
-                # A level change can move every later day on which it is in force.
+                # A level change can move the segment of its account on every later day
+                # on which that account moved money: only those days are recomputed.
+                accounts = users_touched[self.specs.index(LEVELS)].where(
+                    F.col("user_id").isNotNull()).distinct()
                 first = min(level_days)
-                for spec in (DEPOSITS, WITHDRAWALS):
-                    days |= set(lk.days(TRUSTED, spec.name, "batch_date")) & {
-                        d for d in lk.days(TRUSTED, spec.name, "batch_date") if d >= first}
+                later = (self.trusted(DEPOSITS).select("user_id", "batch_date")
+                         .unionByName(self.trusted(WITHDRAWALS).select("user_id", "batch_date"))
+                         .where(F.col("batch_date") >= F.lit(first).cast("date"))
+                         .join(accounts, "user_id", "left_semi")
+                         .select("batch_date").distinct())
+                days |= {r[0].isoformat() for r in later.collect()}
             days = sorted(days)
             if days:
                 rows = models.segment_rows(self.trusted(DEPOSITS, days), self.trusted(WITHDRAWALS, days),

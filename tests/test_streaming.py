@@ -69,3 +69,40 @@ def test_finalized_stream_ignores_lines_after_the_delay(spark, data_dir):
     a, b = got.select(*cols), expected.select(*cols)
     assert a.count() == b.count()
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_stream_last_login_and_stats_over_several_batches(spark, data_dir):
+    from ledgerlake.operators import models
+    from ledgerlake.plans import reports
+    from ledgerlake.specs import EVENTS, LEVELS, WITHDRAWALS
+
+    folder = os.path.join(data_dir, "sf0.001")
+    live = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for spec in (EVENTS, DEPOSITS, WITHDRAWALS, LEVELS):
+        table = pq.read_table(os.path.join(folder, f"{spec.landing}.parquet"))
+        table = table.take(pc.sort_indices(table, sort_keys=[("landed_at", "ascending")]))
+        half = table.num_rows // 2
+        pq.write_table(table.slice(0, half), os.path.join(live, f"{spec.landing}_00.parquet"))
+        pq.write_table(table.slice(half), os.path.join(live, f"{spec.landing}_01.parquet"))
+    src = reports.Sources(spark, folder)
+
+    lake = Lake(spark, jobs.work_root(spark, "stream-login"))
+    upkeep.run(spark, live, lake, (EVENTS,), upkeep.checkpoint_path(lake, "login"),
+               derive=("last_login",), max_files_per_trigger=1)
+    from pyspark.sql import types as T
+    schema = T.StructType([T.StructField("user_id", T.StringType()),
+                           T.StructField("last_login", T.TimestampNTZType())])
+    got = lake.read("curated", "last_login", schema)
+    events = src.trusted(EVENTS)
+    expected = (events.where(events.event_name == "login").groupBy("user_id")
+                .agg({"event_timestamp": "max"}).withColumnRenamed("max(event_timestamp)", "last_login"))
+    assert got.count() == expected.count()
+    assert got.exceptAll(expected).count() == 0
+
+    lake = Lake(spark, jobs.work_root(spark, "stream-stats"))
+    upkeep.run(spark, live, lake, (DEPOSITS, WITHDRAWALS, LEVELS), upkeep.checkpoint_path(lake, "stats"),
+               derive=("daily_stats",), max_files_per_trigger=1)
+    got = jobs.read_curated(lake, "daily_stats").drop("total_withdrawal_amount", "total_deposit_amount")
+    expected = src.daily_stats().drop("total_withdrawal_amount", "total_deposit_amount")
+    assert got.count() == expected.count()
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
