@@ -1,14 +1,15 @@
 """Near duplicates: b-bit MinHash over word shingles, confirmed on the full shingle sets.
 
-1. Each text gives its set of word shingles, minima under many hash functions, band keys over
-   the full minima, and a packed signature of the low bits of each minimum. Texts with equal
-   sets count as one from here on.
-2. Within each band bucket every text is compared with the bucket's smallest identifier. The
-   signatures estimate similarity by counting equal low bits, corrected for chance; likely pairs
-   are confirmed on full sets, and confirmed links join texts into components.
-3. Buckets that still hold several components compare all texts outside their largest component
-   with every text of another component, in the same way. So no pair that shares a bucket goes
-   unseen unless its ends are joined already, and a bucket of many copies costs linear work.
+1. Each text gives band keys over the minima of its shingle set under many hash functions. Texts
+   with equal sets count as one from here on. Texts that share a band key with another also keep
+   their set and a packed signature: the low bits of the minimum in each of 512 parts of the
+   hash range.
+2. In each band bucket every text is paired with the bucket's smallest identifier. Signatures
+   estimate the similarity by counting equal low bits, corrected for chance; likely pairs are
+   confirmed on full sets, and confirmed links join texts into components.
+3. In buckets that still hold several components, all texts outside the largest component are
+   paired with every text of another component, in the same way. So no pair that shares a bucket
+   goes unseen unless its ends are joined already, and a bucket of copies costs linear work.
 """
 
 from __future__ import annotations
@@ -24,30 +25,17 @@ from ledgerlake.llm.components import components
 from ledgerlake.llm.tables import materialize, text_slices
 from ledgerlake.llm.words import mix, seeds, shingle_hashes, word_hashes
 
-#: Low bits that a signature keeps of each minimum; two bits agree by chance in a quarter of cases.
-BITS = 2
-#: At a true similarity of 0.8, a pair shares none of the bands once in 20 million cases.
-BANDS, ROWS = 32, 4
-#: Estimates spread around the truth by about 0.04; pairs this far below the threshold are unlikely.
-SLACK = 0.22
+#: At a true similarity of 0.8, a pair shares none of the bands three times in a million.
+BANDS, ROWS = 24, 4
+#: Parts of the hash range, and the low bits kept of the minimum in each. Two bits agree by chance
+#: in a quarter of cases.
+PARTS, BITS = 512, 2
+#: Estimates spread around the truth by 0.02; a pair is dropped only if it seems this far below.
+SLACK = 0.09
 
 
-def shingle_sets(docs: DataFrame, size: int) -> DataFrame:
-    """doc_id and the sorted distinct shingle hashes of each whole text."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in text_slices(batches):
-            words, at = word_hashes(b.column("text"))
-            sets = [np.unique(shingle_hashes(words[i:j], size)) for i, j in zip(at[:-1], at[1:], strict=True)]
-            ends = np.cumsum([0, *map(len, sets)])
-            flat = np.concatenate(sets).view(np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [b.column("doc_id"), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat))],
-                names=["doc_id", "shingles"])
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, shingles array<long>")
-
-
-def sketches(docs: DataFrame, size: int, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
-    """Per text: n_shingles, a digest of the set, band keys and the packed low bits of all minima."""
+def band_keys(docs: DataFrame, size: int, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
+    """Per text: n_shingles, a 128-bit digest of the shingle set, and the keys of all bands."""
     factors = (seeds(bands * rows, 2) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
     terms = (seeds(bands * rows, 3) >> np.uint64(32)).astype(np.uint32)
     weights = seeds(rows, 4) | np.uint64(1)
@@ -71,46 +59,68 @@ def sketches(docs: DataFrame, size: int, bands: int = BANDS, rows: int = ROWS) -
                 sizes.append(len(own))
                 digests.append((own.sum(), mix(own).sum()))
                 lows.append(minima(own))
-            low = np.array(lows, np.uint32)
-            n = len(low)
-            keys = mix((low.reshape(n, bands, rows).astype(np.uint64) * weights).sum(axis=2) + seeds(bands, 5))
-            kept = (low >> np.uint32(32 - BITS)) if BITS == 32 else low & np.uint32(2**BITS - 1)
-            bits = (kept[:, :, None] >> np.arange(BITS, dtype=np.uint32)) & np.uint32(1)
-            planes = np.packbits(bits.transpose(0, 2, 1).astype(np.uint8), axis=2, bitorder="little")
-            packed = planes.reshape(n, -1).view(np.int64)
+            low = np.array(lows, np.uint64).reshape(-1, bands, rows)
+            keys = mix((low * weights).sum(axis=2) + seeds(bands, 5))
             first, second = np.array(digests, np.uint64).view(np.int64).T
-            lists = lambda x: pa.ListArray.from_arrays(
-                pa.array(np.arange(n + 1) * x.shape[1], pa.int32()), pa.array(x.reshape(-1).view(np.int64)))
             yield pa.RecordBatch.from_arrays(
-                [b.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(first), pa.array(second), lists(keys), lists(packed)],
-                names=["doc_id", "n_shingles", "set_1", "set_2", "bands", "signature"])
+                [b.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(first), pa.array(second), _lists(keys)],
+                names=["doc_id", "n_shingles", "set_1", "set_2", "bands"])
     return docs.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, n_shingles long, set_1 long, set_2 long, bands array<long>, signature array<long>")
+        run, "doc_id long, n_shingles long, set_1 long, set_2 long, bands array<long>")
 
 
-def estimate(a: Column, b: Column, functions: int) -> Column:
-    """Similarity from two packed signatures, corrected for low bits that agree by chance."""
-    words = functions // 64  # signatures hold one plane of `functions` bits for each kept bit
-    same = sum(F.bit_count(_all([F.bitwise_not(a[p * words + w].bitwiseXOR(b[p * words + w])) for p in range(BITS)]))
-               for w in range(words))
-    chance = 2.0 ** -BITS
-    return (same / functions - chance) / (1 - chance)
-
+def shingle_sets(docs: DataFrame, size: int) -> DataFrame:
+    """Per text: the sorted distinct shingle hashes, and the packed signature.
+
+    A signature holds planes of PARTS bits: which parts have a shingle, then each kept low bit."""
+    def planes(shingles: np.ndarray) -> np.ndarray:
+        parts = (shingles >> np.uint64(64 - PARTS.bit_length() + 1)).astype(np.int64)
+        first = np.flatnonzero(np.diff(parts, prepend=-1))  # the set is sorted: each part's minimum
+        out = np.zeros((1 + BITS, PARTS), np.uint8)
+        out[0, parts[first]] = 1
+        for bit in range(BITS):
+            out[1 + bit, parts[first]] = (shingles[first] >> np.uint64(bit)) & np.uint64(1)
+        return np.packbits(out, bitorder="little").view(np.int64)
 
-def _all(planes: list[Column]) -> Column:
-    out = planes[0]
-    for p in planes[1:]:
-        out = out.bitwiseAND(p)
-    return out
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in text_slices(batches):
+            words, at = word_hashes(b.column("text"))
+            sets = [np.unique(shingle_hashes(words[i:j], size)) for i, j in zip(at[:-1], at[1:], strict=True)]
+            ends = np.cumsum([0, *map(len, sets)])
+            yield pa.RecordBatch.from_arrays(
+                [b.column("doc_id"),
+                 pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(sets).view(np.int64))),
+                 _lists(np.array([planes(x) for x in sets]))],
+                names=["doc_id", "shingles", "signature"])
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, shingles array<long>, signature array<long>")
+
+
+def _lists(rows: np.ndarray) -> pa.ListArray:
+    n, width = rows.shape
+    return pa.ListArray.from_arrays(pa.array(np.arange(n + 1) * width, pa.int32()),
+                                    pa.array(np.ascontiguousarray(rows).reshape(-1).view(np.int64)))
+
+
+def estimate(x: Column, y: Column) -> Column:
+    """Similarity from two signatures, corrected for low bits that agree by chance."""
+    either, both, same = F.lit(0), F.lit(0), F.lit(0)
+    words = PARTS // 64
+    for w in range(words):
+        filled = x[w].bitwiseAND(y[w])
+        either += F.bit_count(x[w].bitwiseOR(y[w]))
+        both += F.bit_count(filled)
+        for bit in range(1, BITS + 1):
+            at = bit * words + w
+            filled = filled.bitwiseAND(F.bitwise_not(x[at].bitwiseXOR(y[at])))
+        same += F.bit_count(filled)
+    chance = 2.0 ** -BITS
+    return (same - both * chance) / (1 - chance) / either
 
 
-def confirm(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+def confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets overlap by `percent` of their union or more."""
-    ids = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    texts = docs.select("doc_id", "text").join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    sets = materialize(shingle_sets(texts, size))
-    both = (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x")), "a")
-            .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y")), "b"))
+    both = (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x")).hint("merge"), "a")
+            .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y")).hint("merge"), "b"))
     shared = F.size(F.array_intersect("x", "y"))
     return both.where(100 * shared >= percent * (F.size("x") + F.size("y") - shared)).select("a", "b")
 
@@ -124,47 +134,52 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80,
     a row per input row: doc_id, n_shingles, component_id (the smallest doc_id reachable), kept.
     Null and empty texts have no shingles and link with nothing. Repeated rows give repeated
     results; other columns are ignored. doc_id must identify a text; null ids link with nothing."""
-    sketch = materialize(sketches(docs, size, bands, rows))
-    known = sketch.where("n_shingles > 0 and doc_id is not null")
-    sets = ["set_1", "set_2", "n_shingles"]
-    same = known.groupBy(*sets).agg(F.min("doc_id").alias("first_id"))
-    distinct = known.join(same, sets).where("doc_id = first_id").dropDuplicates(["doc_id"])
-    rows_ = distinct.select("doc_id", "signature", F.explode("bands").alias("band"))
-    buckets = rows_.groupBy("band").agg(F.min_by("doc_id", "doc_id").alias("hub"), F.count("*").alias("n"),
-                                        F.min_by("signature", "doc_id").alias("hub_signature")).where("n > 1")
-    members = materialize(rows_.join(buckets, "band"))
+    keyed = materialize(band_keys(docs, size, bands, rows))
+    digest = ["set_1", "set_2", "n_shingles"]
+    known = keyed.where("n_shingles > 0 and doc_id is not null")
+    same = known.groupBy(*digest).agg(F.min("doc_id").alias("first_id"))
+    distinct = known.join(same.hint("merge"), digest).where("doc_id = first_id").dropDuplicates(["doc_id"])
+    banded = distinct.select("doc_id", F.explode("bands").alias("band"))
+    buckets = banded.groupBy("band").agg(F.min("doc_id").alias("hub"), F.count("*").alias("n")).where("n > 1")
+    members = materialize(banded.join(buckets.drop("n").hint("merge"), "band"))
+
+    ids = members.select("doc_id").distinct()
+    texts = docs.select("doc_id", "text").join(ids.hint("merge"), "doc_id", "left_semi")
+    sets = materialize(shingle_sets(texts, size).dropDuplicates(["doc_id"]))
+    marks = sets.select("doc_id", "signature")
     likely = percent / 100 - SLACK
-    functions = bands * rows
-    first = materialize(members.where("doc_id <> hub")
-                        .where(estimate(F.col("signature"), F.col("hub_signature"), functions) >= likely)
-                        .select(F.col("hub").alias("a"), F.col("doc_id").alias("b")).distinct())
-    links = materialize(confirm(first, docs, size, percent))
+    seen = materialize(
+        members.where("doc_id <> hub").select(F.col("hub").alias("a"), F.col("doc_id").alias("b")).distinct()
+        .join(marks.toDF("a", "x").hint("merge"), "a").join(marks.toDF("b", "y").hint("merge"), "b")
+        .where(estimate(F.col("x"), F.col("y")) >= likely).select("a", "b"))
+    links = materialize(confirm(seen, sets, percent))
     joined = components(links)
 
-    part = (members.select("band", "doc_id", "signature")
-            .join(joined.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-            .withColumn("component", F.coalesce("component", "doc_id")))
-    counts = part.groupBy("band", "component").agg(F.count("*").alias("n"))
+    split = (members.select("band", "doc_id").join(joined.toDF("doc_id", "component"), "doc_id", "left")
+             .withColumn("component", F.coalesce("component", "doc_id")))
+    counts = split.groupBy("band", "component").agg(F.count("*").alias("n"))
     mixed = (counts.groupBy("band").agg(F.max_by("component", F.struct("n", "component")).alias("main"),
-                                        F.count("*").alias("parts")).where("parts > 1"))
-    part = materialize(part.join(mixed, "band"))
-    x = part.where("component <> main").alias("x")
-    y = part.alias("y")
-    second = (x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.component") != F.col("y.component"))
-                     & ((F.col("y.component") == F.col("y.main")) | (F.col("x.doc_id") < F.col("y.doc_id")))
-                     & (estimate(F.col("x.signature"), F.col("y.signature"), functions) >= likely))
-              .select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
-              .distinct().join(first, ["a", "b"], "left_anti"))
-    more = materialize(confirm(materialize(second), docs, size, percent))
+                                        F.count("*").alias("parts")).where("parts > 1").drop("parts"))
+    split = materialize(split.join(mixed, "band")
+                        .join(marks.join(distinct.select("doc_id", "bands"), "doc_id").hint("merge"), "doc_id"))
+    x, y = split.where("component <> main").alias("x"), split.alias("y")
+    rest = (x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.component") != F.col("y.component"))
+                   & ((F.col("y.component") == F.col("y.main")) | (F.col("x.doc_id") < F.col("y.doc_id")))
+                   & (estimate(F.col("x.signature"), F.col("y.signature")) >= likely)
+                   # of all the buckets that two texts share, the first one pairs them
+                   & (F.array_intersect("x.bands", "y.bands")[0] == F.col("x.band")))
+            .select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
+            .distinct().join(seen.hint("merge"), ["a", "b"], "left_anti"))
+    more = materialize(confirm(rest, sets, percent))
     if not more.isEmpty():
         joined = components(links.union(more))
 
-    groups = (same.join(joined.withColumnRenamed("node", "first_id"), "first_id", "left")
-              .select(*sets, F.coalesce("component", "first_id").alias("component_id")))
-    return (sketch.select("doc_id", *sets).join(groups, sets, "left")
+    groups = (same.join(joined.toDF("first_id", "component"), "first_id", "left")
+              .select(*digest, F.coalesce("component", "first_id").alias("component_id")))
+    linked = (F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()
+    return (keyed.select("doc_id", *digest).join(groups, digest, "left")
             .select("doc_id", "n_shingles",
-                    F.when((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull(), F.col("component_id"))
-                    .otherwise(F.col("doc_id")).alias("component_id"))
+                    F.when(linked, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 
