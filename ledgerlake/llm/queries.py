@@ -9,10 +9,12 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlake.llm import exact_duplicates as exact
 from ledgerlake.llm import near_duplicates as near
-from ledgerlake.llm import word_bpe
+from ledgerlake.llm import packing, quality, word_bpe
+from ledgerlake.llm import personal_data as personal
 from ledgerlake.llm.tables import read_table
 
 
@@ -33,3 +35,25 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents with the same text up to the case of A-Z; the largest doc_id stays."""
     return exact.exact_duplicates(read_table(spark, tables_dir, "documents"), keep="max")
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: counts by kind, a digest of the strict spans, all spans."""
+    docs = read_table(spark, tables_dir, "documents")
+    found = personal.personal_data(docs, personal.learn_trees(docs))
+    written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+    strict = F.filter("spans", lambda s: s.strict)
+    number = lambda kind: F.size(F.filter(strict, lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(
+        "doc_id", *map(number, personal.KINDS),
+        F.sha2(written(strict), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of every document, learnt from the labelled ones."""
+    return quality.score_quality(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents in as few training sequences of 2048 tokens as best-fit packing finds."""
+    return packing.pack_documents(read_table(spark, tables_dir, "documents"), word_vocabulary(), 2048)
