@@ -70,6 +70,5 @@ def drop_exact_duplicates(docs: DataFrame, keep: str = "max") -> DataFrame:
     """Documents without exact copies; of repeated rows of the kept doc_id, one stays.
 
     All columns of `docs` are returned as they are."""
-    stay = exact_duplicates(docs, keep).where("kept").select(F.col("doc_id").alias("_keep_id")).distinct()
-    return (docs.join(stay, docs["doc_id"].eqNullSafe(stay["_keep_id"]), "left_semi")
-            .dropDuplicates(["doc_id"]))
+    gone = exact_duplicates(docs, keep).where("not kept").select("doc_id").distinct()
+    return docs.join(gone, "doc_id", "left_anti").dropDuplicates(["doc_id"]).select(docs.columns)

@@ -15,6 +15,8 @@ from ledgerlake.llm import exact_duplicates as exact
 from ledgerlake.llm import near_duplicates as near
 from ledgerlake.llm import packing, quality, word_bpe
 from ledgerlake.llm import personal_data as personal
+from ledgerlake.llm import token_counts as unigram
+from ledgerlake.llm.site_lines import drop_site_lines
 from ledgerlake.llm.tables import read_table
 
 
@@ -57,3 +59,14 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents in as few training sequences of 2048 tokens as best-fit packing finds."""
     return packing.pack_documents(read_table(spark, tables_dir, "documents"), word_vocabulary(), 2048)
+
+
+def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens of every document under the pieces and scores of a unigram vocabulary."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return unigram.count_tokens(read_table(spark, tables_dir, "documents"), path)
+
+
+def site_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text of every web page without the lines that its site repeats."""
+    return drop_site_lines(read_table(spark, tables_dir, "pages"))
