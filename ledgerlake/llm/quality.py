@@ -12,7 +12,6 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +22,7 @@ from ledgerlake.llm.words import flat_bytes, shingle_hashes, word_hashes
 #: Cosine features, kernel width in standard deviations of all statistics, and ridge penalty per row.
 FEATURES, WIDTH, PENALTY = 256, 3.0, 1e-4
 #: Parts in which the normal equations are summed before they meet.
-PARTS = 64
+PARTS = 32
 #: Bins in which the calibration rows are counted.
 BINS = 1000
 
@@ -106,15 +105,24 @@ class QualityModel:
 
 
 def _sums(rows: DataFrame, total, width: int) -> np.ndarray:
-    """Sum over all rows of total(stats, label), a short vector, by parts of the rows."""
-    def part(frame: pd.DataFrame) -> pd.DataFrame:
+    """Sum over all rows of total(stats, label), a short vector: by part, then of the parts."""
+    def part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out = np.zeros(width)
-        for k in range(0, len(frame), 4096):
-            own = frame.iloc[k:k + 4096]
-            out += total(np.stack(own["stats"]).astype(float), own["label"].to_numpy(float))
-        return pd.DataFrame({"total": [out]})
-    parts = rows.groupBy(F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)).alias("part")).applyInPandas(part, "total array<double>")
-    return np.sum([r[0] for r in parts.collect()] or [np.zeros(width)], axis=0)  # at most PARTS short rows
+        for b in batches:
+            for k in range(0, len(b), 4096):
+                own = b.slice(k, 4096)
+                stats = own.column("stats").flatten().to_numpy().astype(float).reshape(len(own), -1)
+                out += total(stats, own.column("label").to_numpy())
+        yield pa.RecordBatch.from_arrays([pa.array([out.tobytes()])], names=["total"])
+
+    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        out = np.zeros(width)
+        for b in batches:
+            for x in b.column("total"):
+                out += np.frombuffer(x.as_buffer())
+        yield pa.RecordBatch.from_arrays([pa.array([out.tobytes()])], names=["total"])
+    parts = rows.select("stats", "label").repartition(PARTS).mapInArrow(part, "total binary")
+    return np.frombuffer(parts.repartition(1).mapInArrow(whole, "total binary").first()[0])
 
 
 def monotone(values: np.ndarray, weights: np.ndarray) -> np.ndarray:
