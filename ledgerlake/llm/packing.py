@@ -37,7 +37,7 @@ def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = 2048, end_id:
     """Each document's tokens and an end token, cut into pieces of at most `capacity`."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = load(vocabulary)
-        for b in text_slices(batches, size=8 << 20):
+        for b in text_slices(batches, size=3 << 20):
             ids, at = bpe.encode(b.column("text").to_pylist())
             ids = np.insert(ids, at[1:], end_id).astype("<u4")
             at = at + np.arange(len(at))

@@ -30,7 +30,7 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
-                size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+                size: int = 2 << 20) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that each holds about `size` bytes of text; texts stay whole.
 
     Null texts become empty ones."""
@@ -47,3 +47,5 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
             total += n
         if start < len(batch):
             yield batch.slice(start)
+        del batch, texts
+        pa.default_memory_pool().release_unused()  # workers live on into other stages

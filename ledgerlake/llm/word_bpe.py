@@ -22,7 +22,7 @@ from ledgerlake.llm.tables import text_slices
 
 _NONE = np.int64(2**62)
 #: Distinct words whose ids a Python process remembers before it starts afresh.
-_REMEMBERED = 500_000
+_REMEMBERED = 400_000
 _SPACE, _LETTER, _NUMBER, _SIGN, _UNSEEN = range(5)
 #: Endings that the split pattern sets apart after a single apostrophe.
 _ENDINGS = ("s", "t", "re", "ve", "m", "ll", "d")
@@ -267,7 +267,7 @@ def load(path: str) -> WordBpe:
 def encode_texts(docs: DataFrame, vocabulary: str) -> DataFrame:
     """Token ids of every whole text: doc_id, ids array<int>. Null texts count as empty."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in text_slices(batches, size=8 << 20):
+        for b in text_slices(batches, size=3 << 20):
             ids, at = load(vocabulary).encode(b.column("text").to_pylist())
             yield pa.RecordBatch.from_arrays(
                 [b.column("doc_id"), pa.ListArray.from_arrays(pa.array(at, pa.int32()), pa.array(ids, pa.int32()))],
@@ -284,7 +284,7 @@ def round_trip_digests(docs: DataFrame, vocabulary: str) -> DataFrame:
         bpe = load(vocabulary)
         numbers = [str(i) for i in range(len(bpe.tokens))]
         digest = lambda text: hashlib.sha256(text.encode()).hexdigest()
-        for b in text_slices(batches, size=8 << 20):
+        for b in text_slices(batches, size=3 << 20):
             ids, at = bpe.encode(b.column("text").to_pylist())
             own = [ids[i:j].tolist() for i, j in zip(at[:-1], at[1:], strict=True)]
             yield pa.RecordBatch.from_arrays(

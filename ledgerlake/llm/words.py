@@ -65,7 +65,7 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     before[1:], after[:-1] = ~solid[:-1], ~solid[1:]
     starts = np.flatnonzero(solid & (before | edge[:-1]))
     ends = np.flatnonzero(solid & (after | edge[1:]))
-    up, down = _powers(1 << max(22, (n - 1).bit_length()))
+    up, down = _powers(1 << max(21, (n - 1).bit_length()))
     sums = np.zeros(n + 1, np.uint64)
     np.cumsum(_byte_values()[data] * up[:n], out=sums[1:])
     hashes = mix((sums[ends + 1] - sums[starts]) * down[starts])
