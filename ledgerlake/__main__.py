@@ -17,7 +17,6 @@ from pyspark.sql import SparkSession
 
 from ledgerlake.plans import jobs, reports
 from ledgerlake.sources.lake import Lake
-from ledgerlake.specs import SPAN_END, SPAN_START
 
 
 def named_jobs() -> dict:
@@ -38,8 +37,8 @@ def main(argv: list[str] | None = None) -> None:
     etl = sub.add_parser("etl", help="landing feeds to the curated tables for a day range")
     etl.add_argument("--feeds", required=True)
     etl.add_argument("--lake", required=True)
-    etl.add_argument("--start", default=SPAN_START)
-    etl.add_argument("--end", default=SPAN_END)
+    etl.add_argument("--start", help="first day; all days if left out")
+    etl.add_argument("--end", help="last day; all days if left out")
     rel = sub.add_parser("reload", help="re-clean and reload given days")
     rel.add_argument("--feeds", required=True)
     rel.add_argument("--lake", required=True)

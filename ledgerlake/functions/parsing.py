@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 # ISO-8601 date-time: date, space or T, hh:mm:ss, optional fraction, optional Z or
 # +hh:mm / -hh:mm offset. Groups: 1 date, 2 time, 3 fraction, 4 offset.
-ISO_DATETIME = r"^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2})(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
+ISO_DATETIME = r"^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2})(\.\d+)?(Z|[+-]\d{2}:\d{2})?\z"
 # An optionally signed base-10 integer.
-INTEGER_TEXT = r"^[+-]?\d+$"
+INTEGER_TEXT = r"^[+-]?\d+\z"
 # A decimal number with optional sign, fraction and exponent; no thousands separators.
-DECIMAL_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+DECIMAL_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 # The only non-numeric amount text that means "no amount".
 NAN_TEXT = "NaN"
 

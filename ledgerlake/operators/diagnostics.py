@@ -113,17 +113,20 @@ def settlement_latency(lines: DataFrame, spec: TableSpec) -> DataFrame:
 
     Every line that passes the type rules counts, since the trusted layer keeps only a
     day's last line per id. Per id, ``pending_at`` is its earliest pending event time
-    and the settlement is its last landed line with a final status; ids without both
-    are left out. Grouping by id is partially aggregated, so ids never skew.
+    and the settlement is its last landed line with a final status dated then or later; ids
+    without both are left out. Exact copies count once, so an id never holds many rows.
     """
     from ledgerlake.operators.cleaning import validate_schema
 
     typed = validate_schema(lines, spec)
-    final = F.col("tx_status").isin(*FINAL_STATUSES)
-    per_id = typed.groupBy("id").agg(
-        F.min(F.when(F.col("tx_status") == "pending", F.col("event_timestamp"))).alias("pending_at"),
-        F.max_by(F.struct("event_timestamp", "tx_status", "currency"),
-                 F.when(final, F.struct("landed_at", "event_timestamp"))).alias("_final"))
+    pending = (typed.where("tx_status = 'pending'").groupBy("id")
+               .agg(F.min("event_timestamp").alias("pending_at")))
+    per_id = (typed.where(F.col("tx_status").isin(*FINAL_STATUSES))
+              .select("id", "event_timestamp", "tx_status", "currency", "landed_at").distinct()
+              .join(pending, "id").where(F.col("event_timestamp") >= F.col("pending_at"))
+              .groupBy("id", "pending_at")
+              .agg(F.max_by(F.struct("event_timestamp", "tx_status", "currency"),
+                            F.struct("landed_at", "event_timestamp")).alias("_final")))
     settled = (per_id.where(F.col("pending_at").isNotNull() & F.col("_final").isNotNull())
                .select(F.to_date("_final.event_timestamp").alias("date"),
                        F.col("_final.currency").alias("currency"),

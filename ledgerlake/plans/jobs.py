@@ -51,19 +51,25 @@ def _selected_days(start, end, days) -> list[str] | None:
 
 
 # -- landing -> raw --------------------------------------------------------------
-def ingest(lake: Lake, feeds: dict[str, DataFrame], specs=TIMESTAMPED_FEEDS) -> DataFrame:
+def ingest(lake: Lake, feeds: dict[str, DataFrame], specs=TIMESTAMPED_FEEDS,
+           days: Iterable | None = None) -> DataFrame:
     """Split the timestamped landing feeds into raw day partitions by event day.
 
     Lines whose event time is not ISO-8601 text go to the quarantine instead. Each
     line keeps its text, ``landed_at`` and scan identity. The landing dump is taken as
     complete: a raw day it no longer has is removed. Returns lines per feed and day
     (null day for quarantined lines), counted from what was written.
+
+    With ``days`` only those raw days are rewritten; others and the quarantine stay.
     """
     for spec in specs:
         lines = feeds[spec.landing]
         if LINE_ID not in lines.columns:
             lines = lines.withColumn(LINE_ID, F.monotonically_increasing_id())
         dated = lines.withColumn("batch_date", event_day(spec.time_col))
+        if days is not None:
+            lake.replace_days(dated, RAW, spec.landing, "batch_date", days)
+            continue
         # One pass: dated lines become raw day partitions, the rest the quarantine table.
         lake.replace_days(dated, RAW, spec.landing, "batch_date", complete=True,
                           nulls_to=(QUARANTINE, spec.landing))
@@ -177,8 +183,16 @@ def load(lake: Lake, start=None, end=None, days: Iterable | None = None,
 
 
 def merge_fact_by_id(lake: Lake, name: str, increment: DataFrame, sel: list[str]) -> None:
-    """Merge a transaction increment: rewrite the load days and every day holding one of its ids."""
+    """Merge a transaction increment: rewrite the load days and every day holding one of its ids.
+
+    A stored row dated after the incoming one stays, so loading an old day again does not
+    take a settled transaction back to pending.
+    """
     target = read_curated(lake, name)
+    later = (target.where(~day_condition("batch_date", days=sel))
+             .select("id", F.col("batch_date").alias("_later")))
+    increment = increment.join(later, (increment["id"] == later["id"]) & (F.col("_later") > increment["batch_date"]),
+                               "left_anti")
     moved = [r[0].isoformat() for r in merges.days_touched_by_ids(target, increment).collect()]
     touched = sorted(set(sel) | set(moved))
     merged = merges.merge_fact_by_id(target.where(day_condition("batch_date", days=touched)),
@@ -186,8 +200,8 @@ def merge_fact_by_id(lake: Lake, name: str, increment: DataFrame, sel: list[str]
     lake.replace_days(merged, CURATED, name, "batch_date", touched)
 
 
-def run_etl_range(lake: Lake, feeds: dict[str, DataFrame], start, end) -> DataFrame:
-    """Landing feeds to the curated star schema; only days in [start, end] are loaded."""
+def run_etl_range(lake: Lake, feeds: dict[str, DataFrame], start=None, end=None) -> DataFrame:
+    """Landing feeds to the curated star schema; days in [start, end] are loaded, or all days."""
     ingest(lake, feeds)
     clean(lake)
     load(lake, start, end)
@@ -205,7 +219,7 @@ def reload_days(lake: Lake, feeds: dict[str, DataFrame], days: Iterable) -> None
     days = sorted({as_date(d).isoformat() for d in days})
     if not days:
         return
-    ingest(lake, feeds)
+    ingest(lake, feeds, days=days)
     clean(lake, days=days, authoritative=True)
     load(lake, days=days)
 

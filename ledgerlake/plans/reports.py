@@ -478,14 +478,14 @@ def _loaded_lake(spark: SparkSession, tables_dir: str, name: str, tables=jobs.CU
 
 
 def load_fact_deposit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Curated deposit fact after loading the whole span: one row per id."""
-    lake = _loaded_lake(spark, tables_dir, "load-deposit", tables=("deposit",))
+    """Curated deposit fact after loading every day: one row per id."""
+    lake = _loaded_lake(spark, tables_dir, "load-deposit", ("deposit",), None, None)
     return jobs.read_curated(lake, "deposit")
 
 
 def load_fact_withdrawal(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Curated withdrawal fact after loading the whole span: one row per id."""
-    lake = _loaded_lake(spark, tables_dir, "load-withdrawal", tables=("withdrawal",))
+    """Curated withdrawal fact after loading every day: one row per id."""
+    lake = _loaded_lake(spark, tables_dir, "load-withdrawal", ("withdrawal",), None, None)
     return jobs.read_curated(lake, "withdrawal")
 
 
@@ -528,15 +528,13 @@ class _Stop(Exception):
     pass
 
 
-def restart_after_stop(spark: SparkSession, tables_dir: str, stop_after_writes: int = 9) -> DataFrame:
-    """Stop a whole-span run after some table writes, rerun it; the curated snapshot."""
+def restart_after_stop(spark: SparkSession, tables_dir: str, stop_after: str = "deposit") -> DataFrame:
+    """Stop a whole-span run once a curated table is written, rerun it; the curated snapshot."""
     lake = _lake(spark, "restart")
     feeds = Sources(spark, tables_dir).feeds
-    seen = []
 
     def stop(layer, table):
-        seen.append((layer, table))
-        if len(seen) == stop_after_writes:
+        if (layer, table) == (CURATED, stop_after):
             raise _Stop(f"stopped after writing {layer}/{table}")
 
     lake.after_write.append(stop)
@@ -556,16 +554,15 @@ def reload_late_days(spark: SparkSession, tables_dir: str, cutoff: str = CUTOFF)
     are loaded for the first time, and earlier days are reloaded only when lines
     arrived for them after the cutoff. Every other day keeps its files.
     """
-    from ledgerlake.sources.lake import RAW
-
     lake = _lake(spark, "reload-late")
     jobs.run_etl_range(lake, Sources(spark, tables_dir, landed_before=cutoff).feeds, SPAN_START, SPAN_END)
     feeds = Sources(spark, tables_dir).feeds
     late = {r[0].isoformat() for r in jobs.late_days(feeds, cutoff).select("batch_date").distinct().collect()}
-    jobs.ingest(lake, feeds)
-    first_new = cutoff[:10]
-    new = {d for s in TIMESTAMPED_FEEDS for d in lake.days(RAW, s.landing, "batch_date") if d >= first_new}
+    new = {r[0].isoformat() for spec in TIMESTAMPED_FEEDS
+           for r in feeds[spec.landing].select(event_day(spec.time_col).alias("day")).distinct()
+           .where(F.col("day") >= F.lit(cutoff[:10]).cast("date")).collect()}
     days = sorted(late | new)
+    jobs.ingest(lake, feeds, days=days)
     jobs.clean(lake, days=days, authoritative=True)
     jobs.load(lake, days=days)
     return jobs.read_curated(lake, "user_daily_snapshot")

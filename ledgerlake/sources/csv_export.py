@@ -10,7 +10,7 @@ TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss"
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write headered CSV. Spaces around values are kept; timestamps as 'YYYY-MM-DD HH:MM:SS'."""
-    (df.write.mode("errorifexists").option("header", True)
+    (df.write.mode("errorifexists").option("header", True).option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("timestampNTZFormat", TIMESTAMP_TEXT).option("timestampFormat", TIMESTAMP_TEXT)
      .csv(path))
@@ -19,6 +19,7 @@ def write_csv(df: DataFrame, path: str) -> None:
 def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """Read headered CSV with every column as text, bound by header name."""
     df = (spark.read.option("header", True).option("inferSchema", False)
+          .option("escape", '"').option("multiLine", True)
           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
           .csv(path))
     return df.select(*[F.col(c).cast("string").alias(c) for c in columns])

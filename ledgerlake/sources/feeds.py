@@ -28,9 +28,13 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def read_feed(spark: SparkSession, path: str, spec: TableSpec, fmt: str = "parquet") -> DataFrame:
+def read_feed(spark: SparkSession, path: str, spec: TableSpec, fmt: str = "parquet",
+              line_breaks: bool = False) -> DataFrame:
     """Read one landing feed by column name; every declared column comes back as text.
 
+    A feed without ``landed_at`` gets a null one, and file order alone decides which line is
+    last. ``line_breaks`` allows them inside quoted CSV fields; such files are not split.
+
     Columns are bound by header name, never by position, and extra columns are
     ignored. A missing path raises ``FileNotFoundError``.
     """
@@ -39,13 +43,15 @@ def read_feed(spark: SparkSession, path: str, spec: TableSpec, fmt: str = "parqu
     if fmt == "csv":
         # Only an empty field is null; whitespace is data and must survive.
         df = (spark.read.option("header", True).option("inferSchema", False)
+              .option("escape", '"').option("multiLine", line_breaks)
               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
               .csv(path))
     else:
         df = spark.read.format(fmt).load(path)
     cols = [F.col(c).cast("string").alias(c) for c in spec.names]
     if spec.time_col:
-        cols.append(F.col("landed_at").cast("timestamp_ntz").alias("landed_at"))
+        landed = F.col("landed_at") if "landed_at" in df.columns else F.lit(None)
+        cols.append(landed.cast("timestamp_ntz").alias("landed_at"))
     return df.select(*cols)
 
 

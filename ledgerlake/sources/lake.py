@@ -5,8 +5,10 @@ written in full to a staging folder by a normal Spark job; only after that job h
 committed is each affected partition swapped in by directory rename. A table that is
 also an input of the job is therefore read completely before any of its files move,
 and a day whose new content is empty is deleted, which a dynamic partition overwrite
-alone would leave in place. Renames of a folder are atomic on HDFS-like stores; on an
-object store each partition swap is a copy, so a single writer per table is assumed.
+alone would leave in place. Before the first rename the whole swap is recorded in the
+lake; if the process stops halfway, the next read or write finishes it, so no stored row
+is lost. Renames of a folder are atomic on HDFS-like stores; on an object store each
+partition swap is a copy. One process at a time may write to a lake or read it meanwhile.
 """
 
 from __future__ import annotations
@@ -37,8 +39,10 @@ class Lake:
         sc = spark.sparkContext
         self._jvm = sc._jvm
         self._conf = sc._jsc.hadoopConfiguration()
-        # Hooks called after each committed table write (used to test restarts).
+        # Hooks called after each committed table write and each folder move of a swap
+        # (used to test restarts).
         self.after_write = []
+        self.after_move = []
 
     # -- file system -------------------------------------------------------
     def _path(self, p: str):
@@ -80,6 +84,48 @@ class Lake:
         for hook in self.after_write:
             hook(layer, table)
 
+    # -- swaps -------------------------------------------------------------
+    def _swap(self, staging: str, moves: list[tuple[str, str]]) -> None:
+        """Put staged folders in place of live ones; an empty staged name removes the live folder."""
+        record = f"{self.root}/_swaps/{uuid.uuid4().hex}"
+        text = "\n".join([staging, *("\t".join(m) for m in moves)])
+        out = self._fs(record).create(self._path(record + ".tmp"))
+        out.write(bytearray(text.encode()))
+        out.close()
+        self._rename(record + ".tmp", record)  # from here on the swap will be finished
+        self._finish(record)
+
+    def _finish(self, record: str) -> None:
+        stream = self._fs(record).open(self._path(record))
+        staging, *moves = self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8").split("\n")
+        stream.close()
+        trash = self._scratch()
+        for i, (staged, live) in enumerate(m.split("\t") for m in moves):
+            if staged and not self.exists(staged):
+                continue  # moved before a stop
+            if self.exists(live):
+                self._rename(live, f"{trash}/{i}")
+                self._moved(live)
+            if staged:
+                self._rename(staged, live)
+                self._moved(live)
+        self._delete(record)
+        self._delete(trash)
+        self._delete(staging)
+
+    def _moved(self, path: str) -> None:
+        for hook in self.after_move:
+            hook(path)
+
+    def finish_swaps(self) -> None:
+        """Finish swaps that a stopped process left behind."""
+        folder = f"{self.root}/_swaps"
+        if self.exists(folder):
+            for s in self._fs(folder).listStatus(self._path(folder)):
+                name = s.getPath().getName()
+                if "." not in name:
+                    self._finish(f"{folder}/{name}")
+
     # -- writes ------------------------------------------------------------
     def replace_days(self, df: DataFrame, layer: str, table: str, day_col: str,
                      days: Iterable | None = None, complete: bool = False,
@@ -91,6 +137,7 @@ class Lake:
         day without rows in ``df`` is deleted. Days not listed keep their files
         untouched. Returns the replaced days.
         """
+        self.finish_swaps()
         target = self.path(layer, table)
         staging = self._scratch()
         if days is not None:
@@ -99,20 +146,23 @@ class Lake:
         # Rebalancing on the day keeps each day in few files, and adaptive execution
         # splits a day holding a large share of the rows over several writers using
         # the shuffle's own statistics (no extra sampling pass over the input).
-        (df.hint("rebalance", day_col).write.mode("errorifexists")
-         .partitionBy(day_col).parquet(staging))
+        # A day is often far below the usual least partition size, and merged days would all
+        # be written by one task.
+        least = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+        usual = self.spark.conf.get(least)
+        self.spark.conf.set(least, "16k")
+        try:
+            (df.hint("rebalance", day_col).write.mode("errorifexists")
+             .partitionBy(day_col).parquet(staging))
+        finally:
+            self.spark.conf.set(least, usual)
         if nulls_to is not None:
             # Spark writes rows with a null partition value under this folder name.
             null_dir = f"{staging}/{day_col}=__HIVE_DEFAULT_PARTITION__"
             side = self.path(*nulls_to)
-            side_trash = self._scratch()
-            if self.exists(side):
-                self._rename(side, side_trash)
-            if self.exists(null_dir):
-                self._rename(null_dir, side)
-            else:
-                self._fs(side).mkdirs(self._path(side))
-            self._delete(side_trash)
+            if not self.exists(null_dir):
+                self._fs(null_dir).mkdirs(self._path(null_dir))
+            self._swap(self._scratch(), [(null_dir, side)])
             self._committed(*nulls_to)
         staged = {n.split("=", 1)[1] for n in self._list_dirs(staging) if n.startswith(f"{day_col}=")}
         if days is None:
@@ -127,29 +177,18 @@ class Lake:
             self._rename(staging, target)
             self._committed(layer, table)
             return wanted
-        trash = self._scratch()
-        for d in wanted:
-            name = f"{day_col}={d}"
-            old = f"{target}/{name}"
-            if name in present:
-                self._rename(old, f"{trash}/{name}")
-            if d in staged:
-                self._rename(f"{staging}/{name}", old)
-        self._delete(trash)
-        self._delete(staging)
+        self._swap(staging, [(f"{staging}/{day_col}={d}" if d in staged else "", f"{target}/{day_col}={d}")
+                             for d in wanted if d in staged or f"{day_col}={d}" in present])
         self._committed(layer, table)
         return wanted
 
     def replace_table(self, df: DataFrame, layer: str, table: str) -> None:
         """Replace an unpartitioned table as a whole, after the new copy is complete."""
+        self.finish_swaps()
         target = self.path(layer, table)
         staging = self._scratch()
         df.write.mode("errorifexists").parquet(staging)
-        trash = self._scratch()
-        if self.exists(target):
-            self._rename(target, trash)
-        self._rename(staging, target)
-        self._delete(trash)
+        self._swap(staging, [(staging, target)])
         self._committed(layer, table)
 
     def append(self, df: DataFrame, layer: str, table: str, partition_by: str | None = None) -> None:
@@ -166,6 +205,7 @@ class Lake:
 
         With ``day_col`` and a range, only the partitions in range are listed and read.
         """
+        self.finish_swaps()
         target = self.path(layer, table)
         if not self.exists(target):
             return self.spark.createDataFrame([], schema)
@@ -178,5 +218,6 @@ class Lake:
 
     def days(self, layer: str, table: str, day_col: str) -> list[str]:
         """Days that have a partition folder, read from the folder listing."""
+        self.finish_swaps()
         return sorted(n.split("=", 1)[1] for n in self._list_dirs(self.path(layer, table))
                       if n.startswith(f"{day_col}="))

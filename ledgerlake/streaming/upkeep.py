@@ -33,12 +33,11 @@ ALL_TEXT = ["id", "event_timestamp", "user_id", "event_name", "amount", "interfa
 
 def feed_stream(spark: SparkSession, folder: str, spec: TableSpec,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """A landing feed's files in ``folder`` (``<landing>*.parquet``) as a stream of text lines."""
-    reader = (spark.readStream.schema(spec.raw_schema)
-              .option("pathGlobFilter", f"{spec.landing}*.parquet"))
+    """A landing feed's files in ``folder`` (files or folders ``<landing>*.parquet``) as a stream of text lines."""
+    reader = spark.readStream.schema(spec.raw_schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    df = reader.parquet(folder)
+    df = reader.parquet(f"{folder}/{spec.landing}*.parquet")
     cols = [F.lit(spec.landing).alias("feed")]
     cols += [F.col(c).cast("string").alias(c) if c in spec.names else F.lit(None).cast("string").alias(c)
              for c in ALL_TEXT]

@@ -129,6 +129,8 @@ def test_settlement_latency_against_brute_force(spark):
         ("3", "2023-01-02 09:10:00", "u", "1.0", "btc", "failed", TS(2023, 1, 2, 9, 10)),
         ("4", "2023-01-02 09:00:00", "u", "1.0", "btc", "completed", TS(2023, 1, 2, 9)),
         ("5", "2023-01-02 09:00:00", "u", "1.0", "btc", "pending", TS(2023, 1, 2, 9)),
+        ("6", "2023-01-02 09:00:00", "u", "1.0", "btc", "pending", TS(2023, 1, 2, 9)),
+        ("6", "2023-01-01 08:00:00", "u", "1.0", "btc", "completed", TS(2023, 1, 2, 10)),  # dated too early
         ("5", "not-a-date", "u", "1.0", "btc", "completed", TS(2023, 1, 2, 10)),
     ]
     lines = deposit_lines(spark, rows)
@@ -147,6 +149,8 @@ def test_settlement_latency_against_brute_force(spark):
     expected = {}
     for i in pend.keys() & fin.keys():
         _, t, status, cur = fin[i]
+        if t < pend[i]:
+            continue
         key = (str(t.date()), cur, status)
         expected.setdefault(key, []).append((t - pend[i]).total_seconds())
     expected = {k: (len(v), sum(v) / len(v), max(v)) for k, v in expected.items()}

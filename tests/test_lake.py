@@ -109,3 +109,43 @@ def test_ingest_splits_days_and_quarantine_in_one_pass(spark):
     report = jobs.ingest(lk, {"deposit_feed": feed([good])}, specs=(DEPOSITS,))
     assert sorted((str(r.batch_date), r.lines) for r in report.collect()) == [("2023-01-01", 1)]
     assert lk.exists(lk.path(QUARANTINE, "deposit_feed"))
+
+
+class Stop(Exception):
+    pass
+
+
+def test_a_swap_stopped_at_any_move_loses_no_row(spark):
+    stored = [("a", "2023-01-01"), ("b", "2023-01-02"), ("c", "2023-01-03")]
+    new = [("d", "2023-01-02")]
+    for stop_at in range(1, 4):
+        lk = lake(spark)
+        lk.replace_days(snap(spark, stored), CURATED, "s", "date")
+        moves = []
+
+        def stop(path, moves=moves, stop_at=stop_at):
+            moves.append(path)
+            if len(moves) == stop_at:
+                raise Stop
+
+        lk.after_move.append(stop)
+        try:
+            lk.replace_days(snap(spark, new), CURATED, "s", "date", ["2023-01-02", "2023-01-03"])
+        except Stop:
+            pass
+        again = Lake(spark, lk.root)
+        got = sorted((r.user_id, str(r.date)) for r in again.read(CURATED, "s", SNAPSHOT_SCHEMA, "date").collect())
+        assert got == [("a", "2023-01-01"), ("d", "2023-01-02")]
+
+
+def test_loading_an_old_day_again_keeps_the_later_status(spark):
+    from ledgerlake.specs import FACT_DEPOSIT_SCHEMA
+
+    lk = lake(spark)
+    row = lambda d, status: spark.createDataFrame(
+        [(D.fromisoformat(d), 7, TS.fromisoformat(d), "u", 3.0, "usd", status)], FACT_DEPOSIT_SCHEMA)
+    jobs.merge_fact_by_id(lk, "deposit", row("2031-02-01", "pending"), ["2031-02-01"])
+    jobs.merge_fact_by_id(lk, "deposit", row("2031-02-02", "completed"), ["2031-02-02"])
+    jobs.merge_fact_by_id(lk, "deposit", row("2031-02-01", "pending"), ["2031-02-01"])
+    got = [(str(r.batch_date), r.tx_status) for r in jobs.read_curated(lk, "deposit").collect()]
+    assert got == [("2031-02-02", "completed")]

@@ -1,6 +1,9 @@
-"""Merge rules on small hand-built tables: insert, replace a day, append a day."""
+"""Merges compared with the same rules written over Python dictionaries, on random rows."""
 
 import datetime as dt
+import random
+
+import pytest
 
 from ledgerlake.operators import merges
 from ledgerlake.specs import (
@@ -12,105 +15,67 @@ from ledgerlake.specs import (
     SNAPSHOT_SCHEMA,
 )
 
-D = dt.date
-TS = dt.datetime
-LOAD = "2023-01-02"
-
-
-# Target and increment rows in these tests are made up.
-
-
-def ids(df, col="id"):
-    return sorted(r[col] for r in df.collect())
-
-
-def dim(spark, rows):
-    return spark.createDataFrame([(u, None if d is None else TS(*d)) for u, d in rows], DIM_USER_SCHEMA)
-
-
-def test_merge_dim_user_insert(spark):
-    out = merges.merge_dim_user(dim(spark, [("user1", (2022, 12, 31))]),
-                                dim(spark, [("user1", (2023, 1, 1)), ("user2", (2023, 1, 5))]))
-    assert sorted(map(tuple, out.collect())) == [("user1", TS(2023, 1, 1)), ("user2", TS(2023, 1, 5))]
-
+FIRST = dt.date(2031, 5, 10)
 
-def test_merge_dim_user_newer_wins_older_ignored_null_kept(spark):
-    target = dim(spark, [("user1", (2023, 1, 2)), ("user2", (2023, 1, 3)), ("user3", (2023, 1, 1))])
-    inc = dim(spark, [("user1", (2023, 1, 1)), ("user2", (2023, 1, 4)), ("user3", None), ("user4", None)])
-    got = dict(map(tuple, merges.merge_dim_user(target, inc).collect()))
-    assert got == {"user1": TS(2023, 1, 2), "user2": TS(2023, 1, 4), "user3": TS(2023, 1, 1), "user4": None}
 
+def day(n):
+    return FIRST + dt.timedelta(days=n)
 
-def dep(spark, rows, schema=FACT_DEPOSIT_SCHEMA):
-    out = []
-    for i, day in rows:
-        d = D.fromisoformat(day)
-        base = [d, i, TS(d.year, d.month, d.day, 10), "u", 1.0]
-        if schema is FACT_WITHDRAWAL_SCHEMA:
-            base.append("web")
-        out.append(tuple(base + ["usd", "completed"]))
-    return spark.createDataFrame(out, schema)
 
+def moment(n):
+    return dt.datetime.combine(day(n), dt.time(7, 45))
 
-def test_merge_fact_replace_and_append(spark):
-    for schema in (FACT_DEPOSIT_SCHEMA, FACT_WITHDRAWAL_SCHEMA):
-        target = dep(spark, [(1, "2023-01-02"), (2, "2023-01-01"), (3, "2023-01-02")], schema)
-        inc = dep(spark, [(4, LOAD), (5, LOAD)], schema)
-        assert ids(merges.merge_fact_by_id(target, inc, LOAD, LOAD)) == [2, 4, 5]
-        target = dep(spark, [(1, "2023-01-01"), (2, "2023-01-03")], schema)
-        inc = dep(spark, [(6, LOAD), (7, LOAD)], schema)
-        assert ids(merges.merge_fact_by_id(target, inc, LOAD, LOAD)) == [1, 2, 6, 7]
 
+@pytest.mark.parametrize("seed", range(3))
+def test_merge_dim_user_keeps_the_newest_login(spark, seed):
+    rng = random.Random(seed)
+    draw = lambda: {f"acct-{i}": rng.choice([None, moment(rng.randrange(9))]) for i in rng.sample(range(12), 8)}
+    stored, new = draw(), draw()
+    got = merges.merge_dim_user(*(spark.createDataFrame(list(x.items()), DIM_USER_SCHEMA) for x in (stored, new)))
+    newest = lambda a, b: max((x for x in (a, b) if x), default=None)
+    assert dict(map(tuple, got.collect())) == {u: newest(stored.get(u), new.get(u)) for u in stored | new}
 
-def test_merge_fact_increment_wins_id_on_other_day_and_empty_increment_deletes(spark):
-    target = dep(spark, [(1, "2023-01-01"), (2, "2023-01-02"), (3, "2023-01-05")])
-    inc = dep(spark, [(3, LOAD)])
-    out = merges.merge_fact_by_id(target, inc, LOAD, LOAD)
-    assert sorted((r.id, str(r.batch_date)) for r in out.collect()) == [(1, "2023-01-01"), (3, LOAD)]
-    empty = dep(spark, [])
-    assert ids(merges.merge_fact_by_id(target, empty, LOAD, LOAD)) == [1, 3]
 
+@pytest.mark.parametrize("schema", [FACT_DEPOSIT_SCHEMA, FACT_WITHDRAWAL_SCHEMA])
+@pytest.mark.parametrize("seed", range(3))
+def test_merge_fact_by_id_replaces_load_day_and_moved_ids(spark, schema, seed):
+    rng = random.Random(seed)
+    loaded = day(4)
 
-def test_latest_per_id_keeps_latest_day(spark):
-    fact = dep(spark, [(1, "2023-01-01"), (1, "2023-01-03"), (2, "2023-01-02")])
-    got = sorted((r.id, str(r.batch_date)) for r in merges.latest_per_id(fact).collect())
-    assert got == [(1, "2023-01-03"), (2, "2023-01-02")]
+    def table(rows):
+        middle = ["mobile"] if schema is FACT_WITHDRAWAL_SCHEMA else []
+        return spark.createDataFrame([(d, i, moment(0), "acct", amount, *middle, "eth", "failed")
+                                      for i, (d, amount) in rows.items()], schema)
+    stored = {i: (day(rng.randrange(8)), 1.5) for i in rng.sample(range(500, 520), 12)}
+    new = {i: (loaded, 2.5) for i in rng.sample(range(500, 520), 6)}
+    got = merges.merge_fact_by_id(table(stored), table(new), loaded, loaded).collect()
+    expected = {i: v for i, v in stored.items() if v[0] != loaded and i not in new} | new
+    assert sorted((r.id, r.batch_date, r.amount) for r in got) == sorted((i, *v) for i, v in expected.items())
 
 
-def levels(spark, rows):
-    return spark.createDataFrame(
-        [(D.fromisoformat(d), u, j, lv, TS.fromisoformat(d + " 12:00:00")) for u, j, lv, d in rows],
-        FACT_USER_LEVEL_SCHEMA)
+def test_replace_days_swaps_whole_days(spark):
+    rows = lambda pairs: spark.createDataFrame([(u, d, 0, 2, 1, False) for u, d in pairs], SNAPSHOT_SCHEMA)
+    stored = [("k", day(0)), ("m", day(1)), ("n", day(1))]
+    got = merges.replace_days(rows(stored), rows([("p", day(1))]), "date", day(1), day(1)).collect()
+    assert sorted((r.user_id, r.date) for r in got) == [("k", day(0)), ("p", day(1))]
+    emptied = merges.replace_days(rows(stored), rows([]), "date", day(1), day(1)).collect()
+    assert [(r.user_id, r.date) for r in emptied] == [("k", day(0))]
 
 
-def test_merge_user_level_replace_and_append_without_dedup(spark):
-    target = levels(spark, [("user1", "US", 1, LOAD), ("user3", "US", 2, "2023-01-01"), ("user4", "CA", 3, LOAD)])
-    inc = levels(spark, [("user1", "US", 3, LOAD), ("user2", "CA", 4, LOAD)])
-    out = merges.replace_days(target, inc, "batch_date", LOAD, LOAD)
-    assert sorted((r.user_id, r.level) for r in out.collect()) == [("user1", 3), ("user2", 4), ("user3", 2)]
-    target = levels(spark, [("user1", "US", 1, "2023-01-01"), ("user2", "CA", 2, "2023-01-03")])
-    inc = levels(spark, [("user5", "UK", 5, LOAD), ("user6", "FR", 6, LOAD)])
-    assert merges.replace_days(target, inc, "batch_date", LOAD, LOAD).count() == 4
+def test_latest_per_id_keeps_the_latest_day(spark):
+    rows = [(day(d), i, moment(d), "acct", float(d), "xrp", "completed") for i, d in [(71, 2), (71, 5), (72, 3), (71, 1)]]
+    got = merges.latest_per_id(spark.createDataFrame(rows, FACT_DEPOSIT_SCHEMA)).collect()
+    assert sorted((r.id, r.batch_date) for r in got) == [(71, day(5)), (72, day(3))]
 
 
-def test_merge_snapshot_keeps_stored_values(spark):
-    rows = [("user1", D(2023, 1, 2), 1, 0, 0, True), ("user3", D(2023, 1, 1), 3, 0, 0, False),
-            ("user4", D(2023, 1, 2), 1, 1, 1, True)]
-    target = spark.createDataFrame(rows, SNAPSHOT_SCHEMA)
-    inc = spark.createDataFrame([("user1", D(2023, 1, 2), 2, 0, 0, True),
-                                 ("user2", D(2023, 1, 2), 0, 1, 0, True)], SNAPSHOT_SCHEMA)
-    out = {r.user_id: tuple(r) for r in merges.replace_days(target, inc, "date", LOAD, LOAD).collect()}
-    assert sorted(out) == ["user1", "user2", "user3"]
-    # a stored row is never recomputed: user3 keeps is_active false with 3 deposits
-    assert out["user3"] == ("user3", D(2023, 1, 1), 3, 0, 0, False)
+def test_merged_levels_are_not_deduplicated(spark):
+    rows = lambda found: spark.createDataFrame([(day(d), u, "PE", level, moment(d)) for d, u, level in found], FACT_USER_LEVEL_SCHEMA)
+    stored, new = [(2, "k", 1), (3, "k", 2)], [(3, "k", 4), (3, "k", 4), (3, "m", 0)]
+    got = merges.replace_days(rows(stored), rows(new), "batch_date", day(3), day(3)).collect()
+    assert sorted((r.batch_date, r.user_id, r.level) for r in got) == [(day(d), u, n) for d, u, n in [(2, "k", 1), *new]]
 
 
-def test_merge_daily_stats_replace_and_append(spark):
-    def stats(rows):
-        return spark.createDataFrame([(D.fromisoformat(d), c, lv, j, 1, 1, 1, 10.0, 20.0)
-                                      for d, c, lv, j in rows], DAILY_STATS_SCHEMA)
-    target = stats([(LOAD, "USD", 1, "US"), ("2023-01-01", "USD", 2, "US"), (LOAD, "EUR", 2, "EU")])
-    inc = stats([(LOAD, "USD", 1, "US"), (LOAD, "EUR", 2, "EU")])
-    assert merges.replace_days(target, inc, "date", LOAD, LOAD).count() == 3
-    target = stats([("2023-01-01", "USD", 1, "US"), ("2023-01-03", "USD", 2, "US")])
-    assert merges.replace_days(target, inc, "date", LOAD, LOAD).count() == 4
+def test_merged_daily_stats_replace_one_day(spark):
+    rows = lambda found: spark.createDataFrame([(day(d), c, 3, "CL", n, 1, 2, 0.5, 9.25) for d, c, n in found], DAILY_STATS_SCHEMA)
+    got = merges.replace_days(rows([(0, "brl", 4), (1, "brl", 5), (1, "btc", 6)]), rows([(1, "ars", 8)]), "date", day(1), day(1))
+    assert sorted((r.date, r.currency, r.total_active_users) for r in got.collect()) == [(day(0), "brl", 4), (day(1), "ars", 8)]
