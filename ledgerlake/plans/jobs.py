@@ -60,7 +60,8 @@ def ingest(lake: Lake, feeds: dict[str, DataFrame], specs=TIMESTAMPED_FEEDS,
     complete: a raw day it no longer has is removed. Returns lines per feed and day
     (null day for quarantined lines), counted from what was written.
 
-    With ``days`` only those raw days are rewritten; others and the quarantine stay.
+    On an existing lake only days whose lines differ from the stored ones are rewritten.
+    With ``days`` exactly those raw days are rewritten; others and the quarantine stay.
     """
     for spec in specs:
         lines = feeds[spec.landing]
@@ -68,8 +69,14 @@ def ingest(lake: Lake, feeds: dict[str, DataFrame], specs=TIMESTAMPED_FEEDS,
             lines = lines.withColumn(LINE_ID, F.monotonically_increasing_id())
         dated = lines.withColumn("batch_date", event_day(spec.time_col))
         if days is not None:
-            lake.replace_days(dated, RAW, spec.landing, "batch_date", days)
+            selected = _selected_days(None, None, days)
+            lake.mark_days(spec.landing, selected)
+            lake.replace_days(dated, RAW, spec.landing, "batch_date", selected)
             continue
+        if lake.exists(lake.path(RAW, spec.landing)):
+            _refresh_raw(lake, spec, dated)
+            continue
+        lake.mark_days(spec.landing, None)
         # One pass: dated lines become raw day partitions, the rest the quarantine table.
         lake.replace_days(dated, RAW, spec.landing, "batch_date", complete=True,
                           nulls_to=(QUARANTINE, spec.landing))
@@ -78,15 +85,35 @@ def ingest(lake: Lake, feeds: dict[str, DataFrame], specs=TIMESTAMPED_FEEDS,
     return ingest_report(lake, specs)
 
 
+def _refresh_raw(lake: Lake, spec, dated: DataFrame) -> None:
+    """Rewrite the raw days, and the quarantine, whose lines are not the stored ones."""
+    stored = read_raw(lake, spec).unionByName(_read_quarantine(lake, spec), allowMissingColumns=True)
+    # Where no landing time orders the lines, their place in the file is part of them.
+    line = F.xxhash64(*spec.names, "landed_at", F.when(F.col("landed_at").isNull(), F.col(LINE_ID)))
+    side = lambda df, sign: df.select("batch_date", line.cast("decimal(20,0)").alias("line"), F.lit(sign).alias("sign"))
+    changed = [r[0] for r in side(dated, 1).unionByName(side(stored, -1)).groupBy("batch_date")
+               .agg(F.sum("sign").alias("lines"), F.sum(F.col("line") * F.col("sign")).alias("digest"))
+               .where("lines <> 0 or digest <> 0").select("batch_date").collect()]
+    if None in changed:
+        lake.replace_table(dated.where("batch_date is null").drop("batch_date"), QUARANTINE, spec.landing)
+    days = sorted(d.isoformat() for d in changed if d is not None)
+    if days:
+        lake.mark_days(spec.landing, days)
+        lake.replace_days(dated, RAW, spec.landing, "batch_date", days)
+
+
+def _read_quarantine(lake: Lake, spec) -> DataFrame:
+    return lake.read(QUARANTINE, spec.landing, T.StructType(
+        list(spec.raw_schema.fields) + [T.StructField(LINE_ID, T.LongType())]))
+
+
 def ingest_report(lake: Lake, specs=TIMESTAMPED_FEEDS) -> DataFrame:
     parts = []
     for spec in specs:
         raw = read_raw(lake, spec)
         parts.append(raw.groupBy("batch_date").agg(F.count(F.lit(1)).alias("lines"))
                      .select(F.lit(spec.landing).alias("feed"), "batch_date", "lines"))
-        q = lake.read(QUARANTINE, spec.landing, T.StructType(list(spec.raw_schema.fields)
-                                                              + [T.StructField(LINE_ID, T.LongType())]))
-        parts.append(q.groupBy().agg(F.count(F.lit(1)).alias("lines")).where(F.col("lines") > 0)
+        parts.append(_read_quarantine(lake, spec).groupBy().agg(F.count(F.lit(1)).alias("lines")).where(F.col("lines") > 0)
                      .select(F.lit(spec.landing).alias("feed"),
                              F.lit(None).cast("date").alias("batch_date"), "lines"))
     out = parts[0]
@@ -102,22 +129,27 @@ def read_raw(lake: Lake, spec, start=None, end=None, days: Iterable | None = Non
 
 # -- raw -> trusted --------------------------------------------------------------
 def clean(lake: Lake, start=None, end=None, days: Iterable | None = None,
-          authoritative: bool = False, specs=TIMESTAMPED_FEEDS) -> DataFrame:
+          authoritative: bool = False, specs=TIMESTAMPED_FEEDS, changed_only: bool = False) -> DataFrame:
     """Clean raw days into trusted tables and report what each rule removed.
 
     Only the selected days are rewritten. By default a selected day without raw lines
     keeps its trusted rows; with ``authoritative`` it is emptied, as a reload of a day
-    whose feeds are now empty needs.
+    whose feeds are now empty needs. With ``changed_only`` each feed's days are those whose
+    raw lines changed since they were last cleaned, be it by a run that was interrupted.
     """
     wanted = _selected_days(start, end, days)
     reports = []
     for spec in specs:
+        if changed_only:
+            days = lake.marked_days(spec.landing)
+            wanted = _selected_days(None, None, days)
         raw_days = lake.days(RAW, spec.landing, "batch_date")
         if wanted is not None:
             raw_days = sorted(set(raw_days) & set(wanted))
         target = wanted if (authoritative and wanted is not None) else raw_days
         lines = read_raw(lake, spec, start, end, days)
         lake.replace_days(cleaning.clean_feed(lines, spec), TRUSTED, spec.name, "batch_date", target)
+        lake.unmark_days(spec.landing, wanted)
         reports.append(cleaning.cleaning_report(lines, spec, spec.landing))
     if lake.exists(lake.path(RAW, USERS.landing)):
         users = lake.read(RAW, USERS.landing, USERS.raw_schema)
@@ -203,7 +235,7 @@ def merge_fact_by_id(lake: Lake, name: str, increment: DataFrame, sel: list[str]
 def run_etl_range(lake: Lake, feeds: dict[str, DataFrame], start=None, end=None) -> DataFrame:
     """Landing feeds to the curated star schema; days in [start, end] are loaded, or all days."""
     ingest(lake, feeds)
-    clean(lake)
+    clean(lake, changed_only=True)
     load(lake, start, end)
     return read_curated(lake, "daily_stats").where(day_condition("date", start, end))
 

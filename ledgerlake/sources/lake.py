@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 RAW, QUARANTINE, TRUSTED, CURATED, REJECTED = "raw", "quarantine", "trusted", "curated", "rejected"
+ALL_DAYS = "all"
 
 
 def _day_text(d) -> str:
@@ -84,21 +85,37 @@ class Lake:
         for hook in self.after_write:
             hook(layer, table)
 
+    # -- small records -------------------------------------------------------
+    def _write_lines(self, folder: str, lines: list[str]) -> str:
+        """Write a new small text file that appears complete or not at all."""
+        path = f"{self.root}/{folder}/{uuid.uuid4().hex}"
+        out = self._fs(path).create(self._path(path + ".tmp"))
+        out.write(bytearray("\n".join(lines).encode()))
+        out.close()
+        self._rename(path + ".tmp", path)
+        return path
+
+    def _read_lines(self, path: str) -> list[str]:
+        stream = self._fs(path).open(self._path(path))
+        text = self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        stream.close()
+        return text.split("\n")
+
+    def _records(self, folder: str) -> list[str]:
+        path = f"{self.root}/{folder}"
+        if not self.exists(path):
+            return []
+        names = [s.getPath().getName() for s in self._fs(path).listStatus(self._path(path))]
+        return [f"{path}/{n}" for n in names if "." not in n]
+
     # -- swaps -------------------------------------------------------------
     def _swap(self, staging: str, moves: list[tuple[str, str]]) -> None:
         """Put staged folders in place of live ones; an empty staged name removes the live folder."""
-        record = f"{self.root}/_swaps/{uuid.uuid4().hex}"
-        text = "\n".join([staging, *("\t".join(m) for m in moves)])
-        out = self._fs(record).create(self._path(record + ".tmp"))
-        out.write(bytearray(text.encode()))
-        out.close()
-        self._rename(record + ".tmp", record)  # from here on the swap will be finished
-        self._finish(record)
+        record = self._write_lines("_swaps", [staging, *("\t".join(m) for m in moves)])
+        self._finish(record)  # once recorded, the swap will be finished
 
     def _finish(self, record: str) -> None:
-        stream = self._fs(record).open(self._path(record))
-        staging, *moves = self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8").split("\n")
-        stream.close()
+        staging, *moves = self._read_lines(record)
         trash = self._scratch()
         for i, (staged, live) in enumerate(m.split("\t") for m in moves):
             if staged and not self.exists(staged):
@@ -119,12 +136,27 @@ class Lake:
 
     def finish_swaps(self) -> None:
         """Finish swaps that a stopped process left behind."""
-        folder = f"{self.root}/_swaps"
-        if self.exists(folder):
-            for s in self._fs(folder).listStatus(self._path(folder)):
-                name = s.getPath().getName()
-                if "." not in name:
-                    self._finish(f"{folder}/{name}")
+        for record in self._records("_swaps"):
+            self._finish(record)
+
+    # -- days to clean -------------------------------------------------------
+    def mark_days(self, feed: str, days: Iterable[str] | None) -> None:
+        """Note, before raw days of a feed change, that they must be cleaned again (None: all)."""
+        lines = [ALL_DAYS] if days is None else sorted(days)
+        if lines:
+            self._write_lines(f"_to_clean/{feed}", lines)
+
+    def marked_days(self, feed: str) -> set[str] | None:
+        """Raw days that changed since they were last cleaned; None stands for all."""
+        marked = {d for record in self._records(f"_to_clean/{feed}") for d in self._read_lines(record)}
+        return None if ALL_DAYS in marked else marked
+
+    def unmark_days(self, feed: str, cleaned: Iterable[str] | None) -> None:
+        """Forget the notes whose days have all been cleaned (None: all days have)."""
+        cleaned = None if cleaned is None else set(cleaned)
+        for record in self._records(f"_to_clean/{feed}"):
+            if cleaned is None or cleaned.issuperset(self._read_lines(record)):
+                self._delete(record)
 
     # -- writes ------------------------------------------------------------
     def replace_days(self, df: DataFrame, layer: str, table: str, day_col: str,

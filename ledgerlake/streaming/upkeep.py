@@ -82,9 +82,11 @@ class Upkeep:
             day_condition("batch_date", days=days))
         # Accounts whose rows may change: those of the batch and of the stored lines of its
         # days. Written before the state files are swapped, since ``stored`` reads them.
-        touched_name = f"{spec.name}_touched_accounts"
-        self.lake.replace_table(stored.select("user_id").unionByName(good.select("user_id")).distinct(),
-                                STATE, touched_name)
+        # A replayed batch finds them stored: by then the state may hold its lines already.
+        touched_name = f"{spec.name}_touched_accounts/epoch={epoch}"
+        if not self.lake.exists(self.lake.path(STATE, touched_name)):
+            self.lake.replace_table(stored.select("user_id").unionByName(good.select("user_id")).distinct(),
+                                    STATE, touched_name)
         both = stored.unionByName(good.select(*_state_schema(spec).fieldNames()))
         latest = cleaning.keep_last(cleaning.with_event_day(both, spec), cleaning.dedup_keys(spec))
         self.lake.replace_days(latest.select(*_state_schema(spec).fieldNames()), STATE, name,

@@ -1,6 +1,7 @@
 """Lake storage: partition replacement, emptied days, CSV round trip, reruns."""
 
 import datetime as dt
+import os
 import uuid
 
 from ledgerlake.plans import jobs
@@ -149,3 +150,38 @@ def test_loading_an_old_day_again_keeps_the_later_status(spark):
     jobs.merge_fact_by_id(lk, "deposit", row("2031-02-01", "pending"), ["2031-02-01"])
     got = [(str(r.batch_date), r.tx_status) for r in jobs.read_curated(lk, "deposit").collect()]
     assert got == [("2031-02-02", "completed")]
+
+
+def test_a_second_run_rewrites_only_days_with_other_lines(spark):
+    from ledgerlake.sources.feeds import with_line_id
+    from ledgerlake.sources.lake import RAW, TRUSTED
+    from ledgerlake.specs import DEPOSITS
+
+    def feed(*lines):  # made-up deposits
+        return {"deposit_feed": with_line_id(spark.createDataFrame(
+            [(str(i), f"{d} 08:00:00", "u", amount, "usd", "completed", TS(2031, 1, 9)) for i, d, amount in lines],
+            DEPOSITS.raw_schema))}
+
+    def files(lk, layer, table):
+        folder = lk.path(layer, table)
+        return {d: sorted(f for f in os.listdir(f"{folder}/batch_date={d}") if f.startswith("part"))
+                for d in lk.days(layer, table, "batch_date")}
+
+    def trusted(lk):
+        return sorted((r.id, r.amount) for r in jobs.read_trusted(lk, DEPOSITS).collect())
+
+    lk = lake(spark)
+    specs = (DEPOSITS,)
+    jobs.ingest(lk, feed((1, "2031-01-01", "5"), (2, "2031-01-02", "6"), (3, "2031-01-03", "7")), specs)
+    jobs.clean(lk, specs=specs, changed_only=True)
+    before = files(lk, RAW, "deposit_feed"), files(lk, TRUSTED, "deposits")
+    changed = feed((1, "2031-01-01", "5"), (2, "2031-01-02", "8"), (3, "2031-01-03", "7"), (4, "2031-01-04", "9"))
+    jobs.ingest(lk, changed, specs)
+    # Stopped here, the next run sees no new lines and still cleans the days that changed.
+    jobs.ingest(lk, changed, specs)
+    jobs.clean(lk, specs=specs, changed_only=True)
+    after = files(lk, RAW, "deposit_feed"), files(lk, TRUSTED, "deposits")
+    for old, new in zip(before, after, strict=True):
+        assert {d for d in new if new[d] != old.get(d)} == {"2031-01-02", "2031-01-04"}
+    assert trusted(lk) == [(1, 5.0), (2, 8.0), (3, 7.0), (4, 9.0)]
+    assert lk.marked_days("deposit_feed") == set()

@@ -106,3 +106,38 @@ def test_stream_last_login_and_stats_over_several_batches(spark, data_dir):
     expected = src.daily_stats().drop("total_withdrawal_amount", "total_deposit_amount")
     assert got.count() == expected.count()
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_a_replayed_batch_still_corrects_accounts_that_lost_their_login(spark):
+    import datetime as dt
+
+    import pytest
+    from pyspark.sql import functions as F
+
+    from ledgerlake.sources.lake import TRUSTED
+    from ledgerlake.specs import EVENTS
+
+    def batch(user, hour):  # a made-up login line
+        line = {"feed": EVENTS.landing, "id": "1", "event_timestamp": "2031-03-01 09:00:00", "user_id": user,
+                "event_name": "login"}
+        return spark.range(1).select(
+            F.lit(EVENTS.landing).alias("feed"), *(F.lit(line.get(c)).cast("string").alias(c) for c in upkeep.ALL_TEXT),
+            F.lit(dt.datetime(2031, 3, 1, hour)).cast("timestamp_ntz").alias("landed_at"))
+
+    class Stop(Exception):
+        pass
+
+    def stop(layer, table):
+        if layer == TRUSTED:
+            raise Stop
+
+    lake = Lake(spark, jobs.work_root(spark, "stream-replay"))
+    apply = upkeep.Upkeep(lake, (EVENTS,), derive=("last_login",))
+    apply(batch("first", 10), 0)
+    lake.after_write.append(stop)
+    with pytest.raises(Stop):
+        apply(batch("second", 11), 1)
+    lake.after_write.clear()
+    apply(batch("second", 11), 1)
+    got = spark.read.parquet(lake.path("curated", "last_login")).collect()
+    assert [r.user_id for r in got] == ["second"]
