@@ -38,41 +38,36 @@ class Lake:
         self.spark = spark
         self.root = root.rstrip("/")
         sc = spark.sparkContext
-        self._jvm = sc._jvm
-        self._conf = sc._jsc.hadoopConfiguration()
+        # Looked up once: resolving a Java class by name costs more than moving a folder.
+        self._path = sc._jvm.org.apache.hadoop.fs.Path
+        self._fs = self._path(self.root).getFileSystem(sc._jsc.hadoopConfiguration())
+        # Parquet pages carry their own checksums. On a local disk a checksum file beside each
+        # data file would double the many small files of day partitions.
+        self._fs.setWriteChecksum(False)
         # Hooks called after each committed table write and each folder move of a swap
         # (used to test restarts).
         self.after_write = []
         self.after_move = []
 
     # -- file system -------------------------------------------------------
-    def _path(self, p: str):
-        return self._jvm.org.apache.hadoop.fs.Path(p)
-
-    def _fs(self, p: str):
-        return self._path(p).getFileSystem(self._conf)
-
     def exists(self, p: str) -> bool:
-        return self._fs(p).exists(self._path(p))
+        return self._fs.exists(self._path(p))
 
     def _delete(self, p: str) -> None:
-        fs = self._fs(p)
-        if fs.exists(self._path(p)):
-            fs.delete(self._path(p), True)
+        if self.exists(p):
+            self._fs.delete(self._path(p), True)
 
     def _rename(self, src: str, dst: str) -> None:
-        fs = self._fs(src)
-        parent = self._path(dst).getParent()
-        if not fs.exists(parent):
-            fs.mkdirs(parent)
-        if not fs.rename(self._path(src), self._path(dst)):
+        source, target = self._path(src), self._path(dst)
+        if not self._fs.exists(target.getParent()):
+            self._fs.mkdirs(target.getParent())
+        if not self._fs.rename(source, target):
             raise OSError(f"could not move {src} to {dst}")
 
     def _list_dirs(self, p: str) -> list[str]:
-        fs = self._fs(p)
-        if not fs.exists(self._path(p)):
+        if not self.exists(p):
             return []
-        return [s.getPath().getName() for s in fs.listStatus(self._path(p)) if s.isDirectory()]
+        return [s.getPath().getName() for s in self._fs.listStatus(self._path(p)) if s.isDirectory()]
 
     def path(self, layer: str, table: str) -> str:
         return f"{self.root}/{layer}/{table}"
@@ -89,15 +84,15 @@ class Lake:
     def _write_lines(self, folder: str, lines: list[str]) -> str:
         """Write a new small text file that appears complete or not at all."""
         path = f"{self.root}/{folder}/{uuid.uuid4().hex}"
-        out = self._fs(path).create(self._path(path + ".tmp"))
+        out = self._fs.create(self._path(path + ".tmp"))
         out.write(bytearray("\n".join(lines).encode()))
         out.close()
         self._rename(path + ".tmp", path)
         return path
 
     def _read_lines(self, path: str) -> list[str]:
-        stream = self._fs(path).open(self._path(path))
-        text = self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        stream = self._fs.open(self._path(path))
+        text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
         stream.close()
         return text.split("\n")
 
@@ -105,7 +100,7 @@ class Lake:
         path = f"{self.root}/{folder}"
         if not self.exists(path):
             return []
-        names = [s.getPath().getName() for s in self._fs(path).listStatus(self._path(path))]
+        names = [s.getPath().getName() for s in self._fs.listStatus(self._path(path))]
         return [f"{path}/{n}" for n in names if "." not in n]
 
     # -- swaps -------------------------------------------------------------
@@ -193,7 +188,7 @@ class Lake:
             null_dir = f"{staging}/{day_col}=__HIVE_DEFAULT_PARTITION__"
             side = self.path(*nulls_to)
             if not self.exists(null_dir):
-                self._fs(null_dir).mkdirs(self._path(null_dir))
+                self._fs.mkdirs(self._path(null_dir))
             self._swap(self._scratch(), [(null_dir, side)])
             self._committed(*nulls_to)
         staged = {n.split("=", 1)[1] for n in self._list_dirs(staging) if n.startswith(f"{day_col}=")}
