@@ -2,6 +2,8 @@
 
     python -m ledgerlake etl --feeds DIR --lake DIR [--start D --end D]
     python -m ledgerlake reload --feeds DIR --lake DIR --day D [--day D ...]
+    python -m ledgerlake answers --lake DIR --out DIR
+    python -m ledgerlake export --lake DIR --out DIR
     python -m ledgerlake job NAME --feeds DIR --out DIR [--format parquet|csv]
 
 Submit it with ``spark-submit`` to run on a cluster; the session's
@@ -16,6 +18,7 @@ import inspect
 from pyspark.sql import SparkSession
 
 from ledgerlake.plans import jobs, reports
+from ledgerlake.sources.feeds import read_feeds
 from ledgerlake.sources.lake import Lake
 
 
@@ -43,6 +46,14 @@ def main(argv: list[str] | None = None) -> None:
     rel.add_argument("--feeds", required=True)
     rel.add_argument("--lake", required=True)
     rel.add_argument("--day", action="append", required=True)
+    for command in (etl, rel):
+        command.add_argument("--feed-format", default="parquet", choices=["parquet", "csv"])
+        command.add_argument("--line-breaks", action="store_true", help="quoted CSV fields may hold line breaks")
+    for name, text in (("answers", "answer the business questions from the curated tables"),
+                       ("export", "write every curated table as CSV")):
+        command = sub.add_parser(name, help=text)
+        command.add_argument("--lake", required=True)
+        command.add_argument("--out", required=True)
     job = sub.add_parser("job", help="write the result of a named job")
     job.add_argument("name", choices=sorted(named_jobs()))
     job.add_argument("--feeds", required=True)
@@ -51,12 +62,16 @@ def main(argv: list[str] | None = None) -> None:
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"ledgerlake-{args.command}").getOrCreate()
-    if args.command == "etl":
-        lake = Lake(spark, args.lake)
-        jobs.run_etl_range(lake, reports.Sources(spark, args.feeds).feeds, args.start, args.end)
-    elif args.command == "reload":
-        lake = Lake(spark, args.lake)
-        jobs.reload_days(lake, reports.Sources(spark, args.feeds).feeds, args.day)
+    if args.command in ("etl", "reload"):
+        feeds = read_feeds(spark, args.feeds, args.feed_format, line_breaks=args.line_breaks)
+        if args.command == "etl":
+            jobs.run_etl_range(Lake(spark, args.lake), feeds, args.start, args.end)
+        else:
+            jobs.reload_days(Lake(spark, args.lake), feeds, args.day)
+    elif args.command == "answers":
+        reports.answers_from_lake(Lake(spark, args.lake)).write.mode("errorifexists").parquet(args.out)
+    elif args.command == "export":
+        jobs.export_csv(Lake(spark, args.lake), args.out)
     else:
         df = named_jobs()[args.name](spark, args.feeds)
         writer = df.write.mode("errorifexists")

@@ -130,6 +130,24 @@ def transactions(deposits: DataFrame, withdrawals: DataFrame, start=None, end=No
                          .select(*cols, F.lit(WITHDRAWAL).alias("kind"), "amount")))
 
 
+def flat_transactions(deposit: DataFrame, withdrawal: DataFrame, fact_levels: DataFrame,
+                      dim_user: DataFrame) -> DataFrame:
+    """Every curated transaction with the account's levels on its day and its last login.
+
+    One row per transaction and jurisdiction with a level in force at the end of the day; one
+    row with neither where there is none. So amounts do not add up across jurisdictions.
+    """
+    own = ["id", F.col("batch_date").alias("date"), "event_timestamp", "user_id", "amount", "currency", "tx_status"]
+    rows = (deposit.select(F.lit(DEPOSIT).alias("kind"), *own, F.lit(None).cast("string").alias("interface"))
+            .unionByName(withdrawal.select(F.lit(WITHDRAWAL).alias("kind"), *own, "interface")))
+    iv = level_intervals(fact_levels).withColumnRenamed("user_id", "_uid")
+    in_force = ((rows["user_id"] == iv["_uid"]) & (rows["date"] >= iv["valid_from"])
+                & (iv["valid_to"].isNull() | (rows["date"] < iv["valid_to"])))
+    return (rows.join(iv, in_force, "left").join(dim_user, "user_id", "left")
+            .select("kind", "id", "jurisdiction", "level", "date", "event_timestamp", "user_id", "last_login",
+                    "amount", "currency", "interface", "tx_status"))
+
+
 def segment_rows(deposits: DataFrame, withdrawals: DataFrame, fact_levels: DataFrame,
                  start=None, end=None, days: Iterable | None = None) -> DataFrame:
     """Per account, day, currency and kind, the money moved, joined to every level in force.

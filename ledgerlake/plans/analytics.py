@@ -10,8 +10,9 @@ gives the other: ``transacting_only`` (count only accounts that moved money),
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -113,6 +114,54 @@ def most_active_login_user(login_lines: DataFrame) -> DataFrame:
             .orderBy(F.col("_n").desc(), F.col("user_id")).limit(1).select("user_id"))
 
 
+def monthly_retention(snapshot: DataFrame) -> DataFrame:
+    """Accounts of each starting month that are active in each month, and their share of the cohort.
+
+    An account is active in a month with a snapshot row; its first such month is its cohort.
+    """
+    months = snapshot.select("user_id", F.trunc("date", "month").alias("month")).distinct()
+    firsts = months.groupBy("user_id").agg(F.min("month").alias("cohort_month"))
+    counts = (months.join(firsts, "user_id").groupBy("cohort_month", "month")
+              .agg(F.count(F.lit(1)).alias("active_accounts")))
+    # Every account is active in its first month, so that month's count is the cohort's size.
+    size = F.max(F.when(F.col("month") == F.col("cohort_month"), F.col("active_accounts"))).over(
+        Window.partitionBy("cohort_month"))
+    return counts.withColumn("retention", F.col("active_accounts") / size)
+
+
+def business_answers(tables: Mapping[str, DataFrame], day, until, start, end, n: int = 5) -> DataFrame:
+    """All business questions from the curated tables, in one table with a row per answer row.
+
+    ``day`` is the reported day, ``until`` the day for frequent depositors, and ``start`` to
+    ``end`` the dates between which logins count.
+    """
+    dim, deposit, withdrawal = tables["dim_user"], tables["deposit"], tables["withdrawal"]
+    snapshot, stats = tables["user_daily_snapshot"], tables["daily_stats"]
+    answers = {
+        "active_users_on_day": active_users_on_day(snapshot, day),
+        "active_users_by_day": active_users_by_day(snapshot),
+        "users_without_deposit": users_without_deposit(dim, deposit),
+        "latest_level_per_jurisdiction": latest_level_per_jurisdiction(tables["dim_user_jurisdiction"]),
+        "frequent_depositors_until": frequent_depositors(deposit, until, n),
+        "frequent_deposit_days": frequent_deposit_days(snapshot, n),
+        "last_login_per_user": last_login(dim),
+        "logins_between": logins_between(snapshot, start, end),
+        "deposit_currencies_from_stats": currencies_from_stats(stats, day, "total_deposit_amount"),
+        "deposit_currencies_at_midnight": currencies_from_fact(deposit, day),
+        "withdrawal_currencies_from_stats": currencies_from_stats(stats, day, "total_withdrawal_amount"),
+        "withdrawal_currencies_at_midnight": currencies_from_fact(withdrawal, day),
+    }
+    shared = {"user_id": "string", "jurisdiction": "string", "date": "date", "last_login": "timestamp_ntz"}
+    out = None
+    for question, df in answers.items():
+        value = next((c for c in df.columns if c not in shared), None)
+        cols = [(F.col(c) if c in df.columns else F.lit(None)).cast(t).alias(c) for c, t in shared.items()]
+        part = df.select(F.lit(question).alias("question"), *cols,
+                         (F.col(value) if value else F.lit(None)).cast("bigint").alias("value"))
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 def register_views(spark: SparkSession, tables: dict[str, DataFrame]) -> None:
     """Register curated tables for ``spark.sql``; the snapshot also under its plural name."""
     for name, df in tables.items():

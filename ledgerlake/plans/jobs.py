@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from ledgerlake.functions import event_day
 from ledgerlake.operators import cleaning, merges, models
 from ledgerlake.operators.days import as_date, day_condition, day_range
+from ledgerlake.sources.csv_export import write_csv
 from ledgerlake.sources.feeds import LINE_ID
 from ledgerlake.sources.lake import CURATED, QUARANTINE, RAW, TRUSTED, Lake
 from ledgerlake.specs import CURATED as CURATED_TABLES
@@ -173,6 +174,16 @@ def read_curated(lake: Lake, name: str) -> DataFrame:
     return lake.read(CURATED, name, schema, day_col)
 
 
+def export_csv(lake: Lake, folder: str) -> dict[str, T.StructType]:
+    """Write each curated table as headered CSV under its name; returns the columns of each."""
+    out = {}
+    for name in CURATED_ORDER:
+        df = read_curated(lake, name).drop("batch_date")
+        write_csv(df, f"{folder}/{name}")
+        out[name] = df.schema
+    return out
+
+
 # -- trusted -> curated ----------------------------------------------------------
 def load(lake: Lake, start=None, end=None, days: Iterable | None = None,
          tables: Iterable[str] = CURATED_ORDER) -> None:

@@ -20,6 +20,7 @@ from ledgerlake.functions import event_day
 from ledgerlake.operators import approx, cleaning, diagnostics, merges, models
 from ledgerlake.plans import analytics, jobs
 from ledgerlake.sources import feeds as feed_io
+from ledgerlake.sources.csv_export import read_csv, read_csv_text, write_csv
 from ledgerlake.sources.lake import CURATED, REJECTED, TRUSTED, Lake
 from ledgerlake.specs import (
     DEPOSITS,
@@ -45,15 +46,18 @@ class Sources:
     """Landing feeds of a folder and the trusted rows cleaned from them (lazily, no writes)."""
 
     def __init__(self, spark: SparkSession, tables_dir: str, landed_before: str | None = None,
-                 drop_day: str | None = None):
+                 drop_day: str | None = None, fmt: str = "parquet", line_breaks: bool = False):
         self.spark = spark
-        self.feeds = feed_io.read_feeds(spark, tables_dir, landed_before=landed_before)
+        self.feeds = feed_io.read_feeds(spark, tables_dir, fmt, landed_before, line_breaks)
         if drop_day is not None:
             # Remove every line whose event falls on that day, as if its feeds were emptied.
-            d = F.lit(drop_day).cast("date")
-            for spec in TIMESTAMPED_FEEDS:
-                on_day = F.coalesce(event_day(spec.time_col) == d, F.lit(False))
-                self.feeds[spec.landing] = self.feeds[spec.landing].where(~on_day)
+            whole, d = self.feeds, F.lit(drop_day).cast("date")
+
+            def without_day(spec) -> DataFrame:
+                lines = whole[spec.landing]
+                return lines if spec is USERS else lines.where(
+                    ~F.coalesce(event_day(spec.time_col) == d, F.lit(False)))
+            self.feeds = feed_io.Feeds(without_day)
 
     def lines(self, spec) -> DataFrame:
         return self.feeds[spec.landing]
@@ -125,7 +129,7 @@ def normalize_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _clean_one(spark: SparkSession, tables_dir: str, spec) -> DataFrame:
     lake = _lake(spark, f"clean-{spec.name}")
-    jobs.ingest(lake, Sources(spark, tables_dir).feeds, specs=(spec,))
+    jobs.ingest(lake, {spec.landing: Sources(spark, tables_dir).lines(spec)}, specs=(spec,))
     jobs.clean(lake, specs=(spec,))
     return jobs.read_trusted(lake, spec).select(*_trusted_cols(spec))
 
@@ -396,6 +400,32 @@ def withdrawal_currencies_on_day(spark: SparkSession, tables_dir: str, day: str
                                           whole_day=True)
 
 
+def answers_from_lake(lake: Lake, day: str = REPORT_DAY, until: str = DEPOSITORS_DAY,
+                      start: str = LOGINS_START, end: str = LOGINS_END, n: int = FREQUENT_N) -> DataFrame:
+    """All business questions from the curated tables of an existing lake; writes nothing."""
+    tables = {name: jobs.read_curated(lake, name) for name in jobs.CURATED_ORDER}
+    return analytics.business_answers(tables, day, until, start, end, n)
+
+
+def business_answers_from_lake(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the curated tables once, then answer all business questions from them alone."""
+    return answers_from_lake(_loaded_lake(spark, tables_dir, "answers"))
+
+
+def monthly_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many accounts of each starting month come back in every later month."""
+    return analytics.monthly_retention(Sources(spark, tables_dir).snapshot())
+
+
+def flat_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All deposits and withdrawals with level and last login, written as one table and read back."""
+    src = Sources(spark, tables_dir)
+    flat = models.flat_transactions(src.fact(DEPOSITS), src.fact(WITHDRAWALS), src.fact_levels, src.dim_user())
+    lake = _lake(spark, "flat-transactions")
+    lake.replace_table(flat, CURATED, "flat_transactions")
+    return lake.read(CURATED, "flat_transactions", flat.schema)
+
+
 # -- merges ------------------------------------------------------------------------
 def merge_dim_user(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upsert a late-2023-to-mid-2024 dimension increment into the 2022-2023 dimension."""
@@ -509,14 +539,30 @@ def load_curated(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def export_curated_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the user dimension as headered CSV and read it back as text."""
-    from ledgerlake.sources.csv_export import read_csv_text, write_csv
-
     dim = Sources(spark, tables_dir).dim_user()
     path = jobs.work_root(spark, "export") + "/dim_user"
     write_csv(dim, path)
     return read_csv_text(spark, path, ["user_id", "last_login"])
 
 
+EXPORT_COLUMNS = (
+    "table_name", "id", "user_id", "jurisdiction", "event_timestamp", "date", "currency", "level", "last_login",
+    "current_level", "amount", "interface", "tx_status", "qty_deposits", "qty_withdrawals", "qty_logins",
+    "is_active", "total_active_users", "total_distinct_withdrawal_users", "total_distinct_deposit_users",
+    "total_withdrawal_amount", "total_deposit_amount")
+
+
+def export_star_schema_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every curated table as headered CSV; all files read back, in one table."""
+    lake = _loaded_lake(spark, tables_dir, "export-all", start=None, end=None)
+    folder = f"{lake.root}/csv"
+    out = None
+    for name, schema in jobs.export_csv(lake, folder).items():
+        part = read_csv(spark, f"{folder}/{name}", schema).withColumn("table_name", F.lit(name))
+        out = part if out is None else out.unionByName(part, allowMissingColumns=True)
+    return out.select(*EXPORT_COLUMNS)
+
+
 def run_etl_range(spark: SparkSession, tables_dir: str, start: str = SPAN_START,
                   end: str = SPAN_END) -> DataFrame:
     """Landing feeds to the curated star schema for a range; the curated daily_stats."""

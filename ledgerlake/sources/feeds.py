@@ -9,11 +9,12 @@ between different lines that landed at the same instant.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable, Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.specs import ALL_FEEDS, BY_LANDING, TableSpec
+from ledgerlake.specs import BY_LANDING, TableSpec
 
 LINE_ID = "_line"
 
@@ -60,20 +61,41 @@ def with_line_id(df: DataFrame) -> DataFrame:
     return df.withColumn(LINE_ID, F.monotonically_increasing_id())
 
 
-def read_feeds(spark: SparkSession, tables_dir: str, fmt: str = "parquet",
-               with_ids: bool = True, landed_before: str | None = None) -> dict[str, DataFrame]:
-    """All five landing feeds of a folder, keyed by landing table name.
+class Feeds(Mapping):
+    """Landing feeds by table name, each opened when it is first asked for."""
+
+    def __init__(self, open_feed: Callable[[TableSpec], DataFrame]) -> None:
+        self._open = open_feed
+        self._opened: dict[str, DataFrame] = {}
+
+    def __getitem__(self, landing: str) -> DataFrame:
+        if landing not in self._opened:
+            self._opened[landing] = self._open(BY_LANDING[landing])
+        return self._opened[landing]
+
+    def __contains__(self, landing: object) -> bool:
+        return landing in BY_LANDING
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(BY_LANDING)
+
+    def __len__(self) -> int:
+        return len(BY_LANDING)
+
+
+def read_feeds(spark: SparkSession, tables_dir: str, fmt: str = "parquet", landed_before: str | None = None,
+               line_breaks: bool = False) -> Feeds:
+    """The five landing feeds of a folder. A missing one is an error only if it is used.
 
     ``landed_before`` keeps only lines that landed before that instant; the filter sits
     below the line identity so it reaches the scan (row groups outside it are skipped).
     """
-    out = {}
-    for spec in ALL_FEEDS:
-        df = read_feed(spark, feed_path(tables_dir, spec.landing, fmt), spec, fmt)
+    def open_feed(spec: TableSpec) -> DataFrame:
+        df = read_feed(spark, feed_path(tables_dir, spec.landing, fmt), spec, fmt, line_breaks)
         if landed_before is not None and spec.time_col:
             df = df.where(F.col("landed_at") < F.lit(landed_before).cast("timestamp_ntz"))
-        out[spec.landing] = with_line_id(df) if with_ids and spec.time_col else df
-    return out
+        return with_line_id(df) if spec.time_col else df
+    return Feeds(open_feed)
 
 
 def number_lines(df: DataFrame, order_cols=("landed_at",), out_col: str = "line_no") -> DataFrame:
