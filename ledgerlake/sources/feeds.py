@@ -33,8 +33,9 @@ def read_feed(spark: SparkSession, path: str, spec: TableSpec, fmt: str = "parqu
               line_breaks: bool = False) -> DataFrame:
     """Read one landing feed by column name; every declared column comes back as text.
 
-    A feed without ``landed_at`` gets a null one, and file order alone decides which line is
-    last. ``line_breaks`` allows them inside quoted CSV fields; such files are not split.
+    A feed without ``landed_at`` gets a null one, and the order of lines in the file alone decides
+    which is last; such a feed must be one file, since Spark reads several in order of size.
+    ``line_breaks`` allows them inside quoted CSV fields; such files are not split.
 
     Columns are bound by header name, never by position, and extra columns are
     ignored. A missing path raises ``FileNotFoundError``.
