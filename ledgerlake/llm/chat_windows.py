@@ -1,15 +1,18 @@
 """Chat training texts in windows of whole turns within a token budget.
 
-Running sums of turn tokens cut a conversation into spans. Each window holds the conversation's
-system turn, some history from the span before, and its own span. Only assistant texts of the own
-span are targets, so each is learnt once. The template marks turns with control strings, which are
+A conversation within the budget is one window. A longer one is cut where the next turn no longer
+fits. Each further window holds the conversation's system turn, the prompt of a reply that opens
+it, some history, and as many turns of its own as the budget then leaves. Only its own assistant
+texts are targets, so each is learnt once. The template marks turns with control strings, which are
 escaped inside texts and roles and can be read back exactly.
 """
 
 from __future__ import annotations
 
 import re
+from collections import deque
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -69,19 +72,77 @@ def _with_tokens(turns: DataFrame, vocabulary: str) -> DataFrame:
     return rows.mapInArrow(run, "conv_id long, turn long, role string, text string, tokens long")
 
 
+class _Turn(NamedTuple):
+    end: int
+    tokens: int
+
+
+def _repeated(prompt: _Turn | None, recent: deque[_Turn], room: int) -> list[_Turn]:
+    """The prompt, if any, and the latest turns that fit into `room` tokens with it."""
+    out = [prompt] if prompt else []
+    spare = room - sum(t.tokens for t in out)
+    for turn in reversed(recent):
+        if turn != prompt:
+            if turn.tokens > spare:
+                break
+            out.append(turn)
+            spare -= turn.tokens
+    return out
+
+
+def _places(turns: DataFrame, budget: int, history: int) -> DataFrame:
+    """The windows that hold each turn: conv_id, end, window, repeated.
+
+    turns: conv_id, end (running sum of tokens), tokens, role. One task goes through these numbers
+    of a conversation in order and remembers only the latest turns."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        window = used = size = 0
+        system = prompt = None
+        recent: deque[_Turn] = deque()
+        for b in batches:
+            out = []
+            for conv, end, tokens, role in zip(*(c.to_pylist() for c in b.columns), strict=True):
+                turn = _Turn(end, tokens)
+                if end == tokens:  # the first turn of a conversation
+                    window = used = size = 0
+                    system, prompt = turn if role == "system" else None, None
+                    recent.clear()
+                elif used + tokens > budget:
+                    window += 1
+                    always = [system] if system else []
+                    used = sum(t.tokens for t in always)
+                    again = always + _repeated(prompt if role == "assistant" else None, recent,
+                                               min(history, budget - used - tokens))
+                    used = sum(t.tokens for t in again)
+                    out += [(conv, t.end, window, True) for t in again]
+                out.append((conv, end, window, False))
+                used += tokens
+                if turn != system:
+                    prompt = prompt if role == "assistant" else turn
+                    recent.append(turn)
+                    size += tokens
+                    while size > history:
+                        size -= recent.popleft().tokens
+            columns = zip(*out, strict=True) if out else [[]] * 4
+            types = pa.int64(), pa.int64(), pa.int64(), pa.bool_()
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)],
+                                             names=["conv_id", "end", "window", "repeated"])
+    return (turns.select("conv_id", "end", "tokens", "role").repartition("conv_id").sortWithinPartitions("conv_id", "end")
+            .mapInArrow(run, "conv_id long, end long, window long, repeated boolean"))
+
+
 def chat_windows(turns: DataFrame, vocabulary: str, budget: int = 2048, history: int = 256) -> DataFrame:
     """Windows of every conversation (rows conv_id, turn, role, text).
 
     Returns conv_id, window, text, targets (start and end of each text to learn, in characters) and
-    n_repeated (turns at the head that other windows hold too). A span ends within its stretch of
-    the running sum, and a stretch is half of what the history leaves of the budget. So a window
-    exceeds the budget only by its system turn, or by one turn that is longer than a stretch: turns
-    are never cut. Turns are ordered by turn, then role and text; repeated rows are turns of their
-    own. Null roles and texts count as empty; other columns are ignored.
-
-    Running sums are made in blocks of turns and then over blocks, so that a conversation with a
-    large share of all rows is spread out; no task gathers more than one window."""
-    stretch = max(1, (budget - history) // 2)
+    n_repeated (turns at the head that other windows hold too). Turns are never cut: a window exceeds
+    the budget only where the system turn, the prompt and one turn do not fit together. The prompt of
+    a reply is the last turn before it that is not the assistant's; it is repeated at any length, other
+    turns only up to `history` tokens. Turns are ordered by turn, then role and text; repeated rows are
+    turns of their own. Null roles and texts count as empty; other columns are ignored.
+
+    Running sums are made in blocks of turns and then over blocks, so that the texts of a conversation
+    with a large share of all rows are spread out; no task gathers the texts of more than one window."""
     order = ["turn", "role", "text"]
     rows = materialize(_with_tokens(turns, vocabulary).withColumn("block", F.floor(F.col("turn") / BLOCK)))
     blocks = rows.groupBy("conv_id", "block").agg(F.sum("tokens").alias("sum"))
@@ -90,32 +151,20 @@ def chat_windows(turns: DataFrame, vocabulary: str, budget: int = 2048, history:
     within = Window.partitionBy("conv_id", "block").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     summed = (rows.withColumn("end", F.sum("tokens").over(within))
               .join(blocks, F.col("conv_id").eqNullSafe(F.col("c")) & F.col("block").eqNullSafe(F.col("b")))
-              .withColumn("end", F.col("end") + F.col("before"))
-              .withColumn("window", F.floor((F.col("end") - 1) / stretch)).drop("c", "b", "before", "block"))
+              .withColumn("end", F.col("end") + F.col("before")).drop("c", "b", "before", "block"))
     summed = materialize(summed)
 
-    spans = summed.groupBy("conv_id", "window").agg(F.max("end").alias("last"))
-    following = F.lead("window").over(Window.partitionBy("conv_id").orderBy("window"))
-    spans = spans.select(F.col("conv_id").alias("c"), F.col("window").alias("w"), "last", following.alias("next"))
-    placed = summed.join(spans, F.col("conv_id").eqNullSafe(F.col("c")) & (F.col("window") == F.col("w")))
-    first = (F.col("end") == F.col("tokens")) & (F.col("role") == "system")
-    recent = F.col("next").isNotNull() & (F.col("last") - F.col("end") + F.col("tokens") <= history) & ~first
-    turn = F.struct("end", "role", "text")
-    own = placed.select("conv_id", "window", F.struct(F.lit(False).alias("repeated"), turn.alias("turn")).alias("row"))
-    old = placed.where(recent).select("conv_id", F.col("next").alias("window"),
-                                      F.struct(F.lit(True).alias("repeated"), turn.alias("turn")).alias("row"))
-    system = summed.where(first).select(F.col("conv_id").alias("c"), turn.alias("system"), F.col("window").alias("own"))
-    grouped = (own.union(old).groupBy("conv_id", "window").agg(F.collect_list("row").alias("rows"))
-               .join(system, F.col("conv_id").eqNullSafe(F.col("c")), "left")
-               .select("conv_id", "window", "rows", F.when(F.col("own") != F.col("window"), F.col("system")).alias("system")))
+    places = _places(summed, budget, history).withColumnsRenamed({"conv_id": "c", "end": "e"})
+    row = F.struct("repeated", F.struct("end", "role", "text").alias("turn"))
+    grouped = (summed.join(places, F.col("conv_id").eqNullSafe(F.col("c")) & (F.col("end") == F.col("e")))
+               .groupBy("conv_id", "window").agg(F.collect_list(row).alias("rows")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         place = pa.struct([("start", pa.int64()), ("end", pa.int64())])
         for b in batches:
             texts, targets, repeated = [], [], []
-            for rows, system in zip(b.column("rows").to_pylist(), b.column("system").to_pylist(), strict=True):
+            for rows in b.column("rows").to_pylist():
                 rows = sorted(rows, key=lambda r: r["turn"]["end"])
-                rows = [{"repeated": True, "turn": system}] * bool(system) + rows
                 text, places = format_turns([(r["turn"]["role"], r["turn"]["text"],
                                               r["turn"]["role"] == "assistant" and not r["repeated"]) for r in rows])
                 texts.append(text)

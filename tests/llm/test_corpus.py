@@ -227,3 +227,24 @@ def test_chat_windows_read_back(spark):
     first = [w for w in windows if w.conv_id == 1]
     assert len(first) > 2 and all(chat_windows.read_turns(w.text)[0] == ("system", "be kind") for w in first)
     assert any(w.n_repeated > 1 for w in first)
+
+
+def test_chat_windows_fill_the_budget_and_repeat_prompts(spark):
+    # Turns are made up: a conversation that fits whole, and one with prompts longer than the history.
+    rng = random.Random(7)
+    turns = [(1, i, "assistant" if i % 2 else "user", prose(rng, 40)) for i in range(6)]
+    turns += [(2, 0, "system", "be kind")] + [(2, i, "user" if i % 2 else "assistant", prose(rng, 60)) for i in range(1, 41)]
+    rows = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    size = {(r.role, r.text): r.tokens for r in chat_windows._with_tokens(rows, WORD_FILE).collect()}
+    budget = sum(size[r, t] for c, _, r, t in turns if c == 1)
+    windows = chat_windows.chat_windows(rows, WORD_FILE, budget, history=50).orderBy("conv_id", "window").collect()
+    assert [w.n_repeated for w in windows if w.conv_id == 1] == [0]
+    long = [(chat_windows.read_turns(w.text), w.n_repeated) for w in windows if w.conv_id == 2]
+    everything = [(r, t) for c, _, r, t in turns if c == 2]
+    opened_by_reply = 0
+    for (own, _), (after, n) in zip(long, long[1:]):
+        assert sum(size[t] for t in own) <= budget < sum(size[t] for t in own) + size[after[n]]
+        if after[n][0] == "assistant":
+            opened_by_reply += 1
+            assert after[n - 1] == everything[everything.index(after[n]) - 1]
+    assert opened_by_reply
