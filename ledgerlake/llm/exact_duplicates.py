@@ -13,8 +13,9 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerlake.llm.tables import materialize, text_slices
 
@@ -22,19 +23,25 @@ from ledgerlake.llm.tables import materialize, text_slices
 KEY = ["text_sha256", "n_bytes", "check"]
 
 
-def text_digests(docs: DataFrame) -> DataFrame:
-    """doc_id, run (the input partition) and digests of each whole text with A-Z as a-z."""
+def _with_digests(rows: DataFrame) -> DataFrame:
+    """The rows with digests of each whole text, with A-Z as a-z, in place of the column text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in text_slices(batches):
             texts = [t.lower() for t in b.column("text").cast(pa.large_binary()).to_pylist()]  # bytes: only A-Z
+            others = [n for n in b.schema.names if n != "text"]
             yield pa.RecordBatch.from_arrays(
-                [b.column("doc_id"), b.column("run"),
+                [*map(b.column, others),
                  pa.array([hashlib.sha256(t).digest() for t in texts], pa.binary()),
                  pa.array(list(map(len, texts)), pa.int64()),
                  pa.array([xxhash.xxh3_64_intdigest(t) - 2**63 for t in texts], pa.int64())],
-                names=["doc_id", "run", *KEY])
-    return (docs.select("doc_id", "text", F.spark_partition_id().alias("run"))
-            .mapInArrow(run, "doc_id long, run int, text_sha256 binary, n_bytes long, check long"))
+                names=[*others, *KEY])
+    schema = StructType([f for f in rows.schema if f.name != "text"])
+    return rows.mapInArrow(run, schema.add(KEY[0], "binary").add(KEY[1], "long").add(KEY[2], "long"))
+
+
+def text_digests(docs: DataFrame) -> DataFrame:
+    """doc_id, run (the input partition) and digests of each whole text with A-Z as a-z."""
+    return _with_digests(docs.select(F.col("doc_id").cast("long"), "text", F.spark_partition_id().alias("run")))
 
 
 def merge_runs(digests: DataFrame, fan_in: int = 16, keep: str = "max") -> DataFrame:
@@ -67,8 +74,14 @@ def exact_duplicates(docs: DataFrame, keep: str = "max") -> DataFrame:
 
 
 def drop_exact_duplicates(docs: DataFrame, keep: str = "max") -> DataFrame:
-    """Documents without exact copies; of repeated rows of the kept doc_id, one stays.
-
-    All columns of `docs` are returned as they are."""
-    gone = exact_duplicates(docs, keep).where("not kept").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").dropDuplicates(["doc_id"]).select(docs.columns)
+    """One row of each distinct text, with all its columns as they are.
+
+    The row with the largest (or smallest) doc_id stays, any one of them if several have it. A row
+    without doc_id stays only where no row of its text has one. Equal or missing doc_ids of
+    different texts do not matter."""
+    def known(doc_id: Column) -> list[Column]:  # joins match no nulls
+        return [F.coalesce(doc_id, F.lit(0)).alias("id"), doc_id.isNull().alias("no_id")]
+    chosen = merge_runs(materialize(text_digests(docs)), keep=keep).select(*KEY, *known(F.col("keep_id")))
+    rows = _with_digests(docs.select(F.struct(*docs.columns).alias("row"), "text", *known(F.col("doc_id").cast("long"))))
+    key = [*KEY, "id", "no_id"]
+    return rows.join(chosen, key, "left_semi").dropDuplicates(key).select("row.*")

@@ -74,6 +74,15 @@ def test_exact_duplicates(spark, docs, rows):
     assert kept.columns == docs.columns and kept.count() == len(groups)
 
 
+def test_exact_copies_are_dropped_by_text_and_not_by_id(spark):
+    rows = [(None, "a"), (None, "b"), (None, "B"), (0, "b"), (1, "c"), (1, "d"), (2, "d"), (3, "e"), (3, "e"), (4, None), (None, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = exact_duplicates.drop_exact_duplicates(docs)
+    assert kept.schema == docs.schema
+    assert {tuple(r) for r in kept.collect()} == {(None, "a"), (0, "b"), (1, "c"), (2, "d"), (3, "e"), (4, None)}
+    assert kept.count() == 6
+
+
 def test_merging_runs_in_levels_changes_nothing(spark, docs):
     digests = exact_duplicates.text_digests(docs.repartition(7))
     once, often = (exact_duplicates.merge_runs(digests, fan_in=n).collect() for n in (100, 2))
