@@ -6,7 +6,8 @@
    hash range.
 2. In each band bucket every text is paired with the bucket's smallest identifier. Signatures
    estimate the similarity by counting equal low bits, corrected for chance; likely pairs are
-   confirmed on full sets, and confirmed links join texts into components.
+   confirmed on full sets, and confirmed links join texts into components. Small sets are too
+   coarse for an estimate: their pairs are all confirmed, unless their sizes alone rule a link out.
 3. In buckets that still hold several components, all texts outside the largest component are
    paired with every text of another component, in the same way. So no pair that shares a bucket
    goes unseen unless its ends are joined already, and a bucket of copies costs linear work.
@@ -32,6 +33,8 @@ BANDS, ROWS = 24, 4
 PARTS, BITS = 512, 2
 #: Estimates spread around the truth by 0.02; a pair is dropped only if it seems this far below.
 SLACK = 0.09
+#: With fewer shingles than this in either set, one collision among the parts can outweigh the slack.
+SMALL = 64
 
 
 def band_keys(docs: DataFrame, size: int, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
@@ -117,6 +120,12 @@ def estimate(x: Column, y: Column) -> Column:
     return (same - both * chance) / (1 - chance) / either
 
 
+def may_link(x: Column, n_x: Column, y: Column, n_y: Column, percent: int) -> Column:
+    """Whether two texts can be similar enough, from their signatures and numbers of shingles."""
+    fits = 100 * F.least(n_x, n_y) >= percent * F.greatest(n_x, n_y)
+    return fits & ((F.least(n_x, n_y) < SMALL) | (estimate(x, y) >= percent / 100 - SLACK))
+
+
 def confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets overlap by `percent` of their union or more."""
     both = (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x")).hint("merge"), "a")
@@ -146,12 +155,11 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80,
     ids = members.select("doc_id").distinct()
     texts = docs.select("doc_id", "text").join(ids.hint("merge"), "doc_id", "left_semi")
     sets = materialize(shingle_sets(texts, size).dropDuplicates(["doc_id"]))
-    marks = sets.select("doc_id", "signature")
-    likely = percent / 100 - SLACK
+    marks = sets.select("doc_id", "signature", F.size("shingles").alias("n"))
     seen = materialize(
         members.where("doc_id <> hub").select(F.col("hub").alias("a"), F.col("doc_id").alias("b")).distinct()
-        .join(marks.toDF("a", "x").hint("merge"), "a").join(marks.toDF("b", "y").hint("merge"), "b")
-        .where(estimate(F.col("x"), F.col("y")) >= likely).select("a", "b"))
+        .join(marks.toDF("a", "x", "n_x").hint("merge"), "a").join(marks.toDF("b", "y", "n_y").hint("merge"), "b")
+        .where(may_link(F.col("x"), F.col("n_x"), F.col("y"), F.col("n_y"), percent)).select("a", "b"))
     links = materialize(confirm(seen, sets, percent))
     joined = components(links)
 
@@ -165,7 +173,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80,
     x, y = split.where("component <> main").alias("x"), split.alias("y")
     rest = (x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.component") != F.col("y.component"))
                    & ((F.col("y.component") == F.col("y.main")) | (F.col("x.doc_id") < F.col("y.doc_id")))
-                   & (estimate(F.col("x.signature"), F.col("y.signature")) >= likely)
+                   & may_link(F.col("x.signature"), F.col("x.n"), F.col("y.signature"), F.col("y.n"), percent)
                    # of all the buckets that two texts share, the first one pairs them
                    & (F.array_intersect("x.bands", "y.bands")[0] == F.col("x.band")))
             .select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))

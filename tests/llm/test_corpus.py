@@ -109,6 +109,15 @@ def test_near_duplicates(spark, docs, rows, size):
     assert near_duplicates.near_duplicates(empty(spark)).count() == 0
 
 
+def test_short_near_duplicates_are_all_linked(spark):
+    # Sets of 4 and 5 shingles that share 4: exactly 80 %.
+    rng = random.Random(8)
+    texts = [t for _ in range(4000) for t in [prose(rng, 8)] for t in (t, t + " new")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = near_duplicates.near_duplicates(docs).where("component_id <> doc_id - doc_id % 2")
+    assert got.count() == 0
+
+
 def test_word_pieces_equal_the_library(docs, rows):
     from tokenizers import Tokenizer
 
