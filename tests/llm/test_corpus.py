@@ -182,6 +182,20 @@ def test_personal_data_by_plain_patterns(spark):
     assert redacted[3] == "call [PHONE] or +1 23" and redacted[5] is None
 
 
+@pytest.mark.parametrize(("kind", "address"), [
+    # Addresses are made up.
+    ("email", "jane (at) example.com"), ("email", "jane [At] mail.example.org"), ("email", "jane@example (Dot) com"),
+    ("ip", "2001:db8::1"), ("ip", "2001:db8::"), ("ip", "::ffff:a00:1"), ("ip", "1:2:3:4:5:6:7::"), ("ip", "1:2:3:4:5:6:7:8"),
+])
+def test_written_out_and_short_addresses_are_proposed(kind, address):
+    assert personal_data.loose_spans(f"see {address}, thanks") == [(kind, 4, 4 + len(address))]
+
+
+@pytest.mark.parametrize("text", ["std::vector", "1:2:3:4::5:6:7:8", "::1:2:3:4:5:6:7:8", "1::2::3", "12:30:45"])
+def test_other_colons_are_no_addresses(text):
+    assert personal_data.loose_spans(text) == []
+
+
 def test_trees_add_looser_formats(spark):
     # Numbers are made up: card numbers with a right and a wrong last digit, and a phone number.
     rng = random.Random(2)
