@@ -8,13 +8,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.llm import exact_duplicates as exact
 from ledgerlake.llm import near_duplicates as near
 from ledgerlake.llm import packing, quality, word_bpe
 from ledgerlake.llm import personal_data as personal
+from ledgerlake.llm import secret_scan as scan
 from ledgerlake.llm import token_counts as unigram
 from ledgerlake.llm.site_lines import drop_site_lines
 from ledgerlake.llm.tables import read_table
@@ -39,16 +40,30 @@ def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return exact.exact_duplicates(read_table(spark, tables_dir, "documents"), keep="max")
 
 
+def _written(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+
+def _number(spans: Column, kind: str) -> Column:
+    return F.size(F.filter(spans, lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+
+
 def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal data in every document: counts by kind, a digest of the strict spans, all spans."""
     docs = read_table(spark, tables_dir, "documents")
     found = personal.personal_data(docs, personal.learn_trees(docs))
-    written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
     strict = F.filter("spans", lambda s: s.strict)
-    number = lambda kind: F.size(F.filter(strict, lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
     return found.select(
-        "doc_id", *map(number, personal.KINDS),
-        F.sha2(written(strict), 256).alias("base_sha256"), written(F.col("spans")).alias("spans"))
+        "doc_id", *(_number(strict, kind) for kind in personal.KINDS),
+        F.sha2(_written(strict), 256).alias("base_sha256"), _written(F.col("spans")).alias("spans"))
+
+
+def secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets in every document: counts of known forms, a digest of their spans, all spans."""
+    known = F.filter("spans", lambda s: s.kind != scan.KINDS[scan.RANDOM])
+    return scan.find_secrets(read_table(spark, tables_dir, "documents")).select(
+        "doc_id", *(_number(known, kind) for kind in scan.KINDS[:scan.RANDOM]),
+        F.sha2(_written(known), 256).alias("base_sha256"), _written(F.col("spans")).alias("spans"))
 
 
 def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
