@@ -148,6 +148,14 @@ def flat_transactions(deposit: DataFrame, withdrawal: DataFrame, fact_levels: Da
                     "amount", "currency", "interface", "tx_status"))
 
 
+def money_by_user(deposits: DataFrame, withdrawals: DataFrame, start=None, end=None,
+                  days: Iterable | None = None) -> DataFrame:
+    """Per account, day, currency and kind: the money moved and the number of transactions."""
+    return (transactions(deposits, withdrawals, start, end, days)
+            .groupBy("user_id", "date", "currency", "kind")
+            .agg(F.sum("amount").alias("amount"), F.count(F.lit(1)).alias("n")))
+
+
 def segment_rows(deposits: DataFrame, withdrawals: DataFrame, fact_levels: DataFrame,
                  start=None, end=None, days: Iterable | None = None) -> DataFrame:
     """Per account, day, currency and kind, the money moved, joined to every level in force.
@@ -157,9 +165,7 @@ def segment_rows(deposits: DataFrame, withdrawals: DataFrame, fact_levels: DataF
     account with ``valid_from <= date < valid_to``. An account in two jurisdictions
     gets one row in each; an account without a level by that day gets none.
     """
-    per_user = (transactions(deposits, withdrawals, start, end, days)
-                .groupBy("user_id", "date", "currency", "kind")
-                .agg(F.sum("amount").alias("amount"), F.count(F.lit(1)).alias("n")))
+    per_user = money_by_user(deposits, withdrawals, start, end, days)
     iv = level_intervals(fact_levels).withColumnRenamed("user_id", "_uid")
     cond = ((per_user["user_id"] == iv["_uid"]) & (per_user["date"] >= iv["valid_from"])
             & (iv["valid_to"].isNull() | (per_user["date"] < iv["valid_to"])))

@@ -210,7 +210,7 @@ def load(lake: Lake, start=None, end=None, days: Iterable | None = None,
     for name, inc in (("deposit", models.fact_deposit(deposits, days=sel)),
                       ("withdrawal", models.fact_withdrawal(withdrawals, days=sel))):
         if name in tables:
-            merge_fact_by_id(lake, name, inc, sel)
+            merge_fact_by_id(lake, name, inc, sel, keep_later=True)
     if "user_level" in tables:
         lake.replace_days(models.fact_user_level(levels, days=sel), CURATED, "user_level",
                           "batch_date", sel)
@@ -225,17 +225,19 @@ def load(lake: Lake, start=None, end=None, days: Iterable | None = None,
         lake.replace_days(models.daily_stats(rows), CURATED, "daily_stats", "date", sel)
 
 
-def merge_fact_by_id(lake: Lake, name: str, increment: DataFrame, sel: list[str]) -> None:
+def merge_fact_by_id(lake: Lake, name: str, increment: DataFrame, sel: list[str], keep_later: bool = False) -> None:
     """Merge a transaction increment: rewrite the load days and every day holding one of its ids.
 
-    A stored row dated after the incoming one stays, so loading an old day again does not
-    take a settled transaction back to pending.
+    The increment wins each of its ids, whatever day the stored row has. With ``keep_later`` a stored
+    row dated after the incoming one stays, so loading an old day again does not take a settled
+    transaction back to pending.
     """
     target = read_curated(lake, name)
-    later = (target.where(~day_condition("batch_date", days=sel))
-             .select("id", F.col("batch_date").alias("_later")))
-    increment = increment.join(later, (increment["id"] == later["id"]) & (F.col("_later") > increment["batch_date"]),
-                               "left_anti")
+    if keep_later:
+        later = (target.where(~day_condition("batch_date", days=sel))
+                 .select("id", F.col("batch_date").alias("_later")))
+        increment = increment.join(later, (increment["id"] == later["id"]) & (F.col("_later") > increment["batch_date"]),
+                                   "left_anti")
     moved = [r[0].isoformat() for r in merges.days_touched_by_ids(target, increment).collect()]
     touched = sorted(set(sel) | set(moved))
     merged = merges.merge_fact_by_id(target.where(day_condition("batch_date", days=touched)),

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.functions import event_day
-from ledgerlake.operators import approx, cleaning, diagnostics, merges, models
+from ledgerlake.operators import approx, cleaning, diagnostics, merges, models, restatements
 from ledgerlake.plans import analytics, jobs
 from ledgerlake.sources import feeds as feed_io
 from ledgerlake.sources.csv_export import read_csv, read_csv_text, write_csv
@@ -693,3 +693,9 @@ def level_changes_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 def deposit_settlement_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per settlement day, currency and final status: how long deposits stayed pending."""
     return diagnostics.settlement_latency(Sources(spark, tables_dir).lines(DEPOSITS), DEPOSITS)
+
+
+def daily_stats_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily statistics that late lines changed after their nightly publication, old and new."""
+    src = Sources(spark, tables_dir)
+    return restatements.restatements(src.lines(DEPOSITS), src.lines(WITHDRAWALS), src.lines(LEVELS))

@@ -4,10 +4,12 @@ import datetime as dt
 import os
 import uuid
 
-from ledgerlake.plans import jobs
+import pytest
+
+from ledgerlake.plans import jobs, reports
 from ledgerlake.sources.csv_export import read_csv_text, write_csv
 from ledgerlake.sources.lake import CURATED, Lake
-from ledgerlake.specs import DIM_USER_SCHEMA, SNAPSHOT_SCHEMA
+from ledgerlake.specs import DEPOSITS, DIM_USER_SCHEMA, SNAPSHOT_SCHEMA, WITHDRAWALS
 
 D, TS = dt.date, dt.datetime
 
@@ -73,8 +75,6 @@ def test_csv_feed_bound_by_header_name(spark):
 
 
 def test_missing_feed_raises(spark):
-    import pytest
-
     from ledgerlake.sources.feeds import read_feed
     from ledgerlake.specs import USERS
 
@@ -145,13 +145,26 @@ def test_loading_an_old_day_again_keeps_the_later_status(spark):
     lk = lake(spark)
     row = lambda d, status: spark.createDataFrame(
         [(D.fromisoformat(d), 7, TS.fromisoformat(d), "u", 3.0, "usd", status)], FACT_DEPOSIT_SCHEMA)
-    jobs.merge_fact_by_id(lk, "deposit", row("2031-02-01", "pending"), ["2031-02-01"])
-    jobs.merge_fact_by_id(lk, "deposit", row("2031-02-02", "completed"), ["2031-02-02"])
-    jobs.merge_fact_by_id(lk, "deposit", row("2031-02-01", "pending"), ["2031-02-01"])
+    jobs.merge_fact_by_id(lk, "deposit", row("2031-02-01", "pending"), ["2031-02-01"], keep_later=True)
+    jobs.merge_fact_by_id(lk, "deposit", row("2031-02-02", "completed"), ["2031-02-02"], keep_later=True)
+    jobs.merge_fact_by_id(lk, "deposit", row("2031-02-01", "pending"), ["2031-02-01"], keep_later=True)
     got = [(str(r.batch_date), r.tx_status) for r in jobs.read_curated(lk, "deposit").collect()]
     assert got == [("2031-02-02", "completed")]
 
 
+@pytest.mark.parametrize("name", ["deposit", "withdrawal"])
+def test_a_merged_day_wins_over_a_later_stored_status(spark, name):
+    spec = {"deposit": DEPOSITS, "withdrawal": WITHDRAWALS}[name]
+    folder = jobs.work_root(spark, "feeds")
+    values = {"id": "7", "user_id": "u", "amount": "3", "interface": "web", "currency": "usd"}
+    lines = [("2023-12-31 09:00:00", "completed", TS(2023, 12, 31, 9)),  # stored before the cutoff
+             ("2023-12-30 09:00:00", "pending", TS(2024, 1, 2))]  # landed late
+    rows = [tuple({**values, "event_timestamp": t, "tx_status": s}[c] for c in spec.names) + (at,) for t, s, at in lines]
+    spark.createDataFrame(rows, spec.raw_schema).write.parquet(f"{folder}/{spec.landing}.parquet")
+    got = getattr(reports, f"merge_fact_{name}")(spark, folder).collect()
+    assert [(str(r.batch_date), r.tx_status) for r in got] == [("2023-12-30", "pending")]
+
+
 def test_a_second_run_rewrites_only_days_with_other_lines(spark):
     from ledgerlake.sources.feeds import with_line_id
     from ledgerlake.sources.lake import RAW, TRUSTED
