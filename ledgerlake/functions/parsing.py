@@ -7,6 +7,8 @@ bad value turns into null instead of failing the job under ANSI mode.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -74,3 +76,22 @@ def amount_value(c: Column | str) -> Column:
     """The amount as a double; null when missing, NaN or not a number."""
     c = _col(c)
     return F.when(c.rlike(DECIMAL_TEXT), c.try_cast("double"))
+
+
+def to_iso(c: Column | str, form: str) -> Column:
+    """Text in a form such as 'DD/MM/YYYY hh:mm' as ISO date-time text; else null.
+
+    Every letter of YYYY, MM, DD, hh, mm and ss stands for a digit that must be there, on a 24-hour
+    clock; without ss the seconds are 00. An impossible date or time gives null.
+    """
+    c = _col(c)
+    parts = re.findall("YYYY|MM|DD|hh|mm|ss", form)
+    if not {"YYYY", "MM", "DD", "hh", "mm"} <= set(parts) or len(parts) != len(set(parts)):
+        raise ValueError(f"a form needs YYYY, MM, DD, hh and mm once each: {form}")
+    text = re.split("YYYY|MM|DD|hh|mm|ss", form)
+    pattern = "^" + "".join(re.escape(t) + (f"([0-9]{{{len(p)}}})" if p else "")
+                            for t, p in zip(text, [*parts, ""], strict=True)) + r"\z"
+    part = lambda p: F.regexp_extract(c, pattern, parts.index(p) + 1) if p in parts else F.lit("00")
+    iso = F.concat(part("YYYY"), F.lit("-"), part("MM"), F.lit("-"), part("DD"), F.lit(" "),
+                   part("hh"), F.lit(":"), part("mm"), F.lit(":"), part("ss"))
+    return F.when(c.rlike(pattern) & iso_whole_seconds(iso).isNotNull(), iso)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlake.functions import event_day
+from ledgerlake.functions import event_day, to_iso
 from ledgerlake.operators import cleaning, merges, models
 from ledgerlake.operators.days import as_date, day_condition, day_range
 from ledgerlake.sources.csv_export import write_csv
@@ -68,7 +68,7 @@ def ingest(lake: Lake, feeds: dict[str, DataFrame], specs=TIMESTAMPED_FEEDS,
         lines = feeds[spec.landing]
         if LINE_ID not in lines.columns:
             lines = lines.withColumn(LINE_ID, F.monotonically_increasing_id())
-        dated = lines.withColumn("batch_date", event_day(spec.time_col))
+        dated = at_event_days(lake, lines, spec)
         if days is not None:
             selected = _selected_days(None, None, days)
             lake.mark_days(spec.landing, selected)
@@ -86,9 +86,20 @@ def ingest(lake: Lake, feeds: dict[str, DataFrame], specs=TIMESTAMPED_FEEDS,
     return ingest_report(lake, specs)
 
 
+def at_event_days(lake: Lake, lines: DataFrame, spec) -> DataFrame:
+    """Lines with their event day, null if unreadable.
+
+    Event times in a further format that the lake accepts are rewritten as ISO text."""
+    time = F.col(spec.time_col)
+    forms = lake.note("formats")
+    if forms:
+        time = F.when(event_day(time).isNotNull(), time).otherwise(F.coalesce(*(to_iso(time, f) for f in forms), time))
+    return lines.withColumn(spec.time_col, time).withColumn("batch_date", event_day(spec.time_col))
+
+
 def _refresh_raw(lake: Lake, spec, dated: DataFrame) -> None:
     """Rewrite the raw days, and the quarantine, whose lines are not the stored ones."""
-    stored = read_raw(lake, spec).unionByName(_read_quarantine(lake, spec), allowMissingColumns=True)
+    stored = read_raw(lake, spec).unionByName(read_quarantine(lake, spec), allowMissingColumns=True)
     # Where no landing time orders the lines, their place in the file is part of them.
     line = F.xxhash64(*spec.names, "landed_at", F.when(F.col("landed_at").isNull(), F.col(LINE_ID)))
     side = lambda df, sign: df.select("batch_date", line.cast("decimal(20,0)").alias("line"), F.lit(sign).alias("sign"))
@@ -103,7 +114,7 @@ def _refresh_raw(lake: Lake, spec, dated: DataFrame) -> None:
         lake.replace_days(dated, RAW, spec.landing, "batch_date", days)
 
 
-def _read_quarantine(lake: Lake, spec) -> DataFrame:
+def read_quarantine(lake: Lake, spec) -> DataFrame:
     return lake.read(QUARANTINE, spec.landing, T.StructType(
         list(spec.raw_schema.fields) + [T.StructField(LINE_ID, T.LongType())]))
 
@@ -114,7 +125,7 @@ def ingest_report(lake: Lake, specs=TIMESTAMPED_FEEDS) -> DataFrame:
         raw = read_raw(lake, spec)
         parts.append(raw.groupBy("batch_date").agg(F.count(F.lit(1)).alias("lines"))
                      .select(F.lit(spec.landing).alias("feed"), "batch_date", "lines"))
-        parts.append(_read_quarantine(lake, spec).groupBy().agg(F.count(F.lit(1)).alias("lines")).where(F.col("lines") > 0)
+        parts.append(read_quarantine(lake, spec).groupBy().agg(F.count(F.lit(1)).alias("lines")).where(F.col("lines") > 0)
                      .select(F.lit(spec.landing).alias("feed"),
                              F.lit(None).cast("date").alias("batch_date"), "lines"))
     out = parts[0]

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions import event_day
 from ledgerlake.operators import approx, cleaning, diagnostics, merges, models, restatements
-from ledgerlake.plans import analytics, jobs
+from ledgerlake.plans import analytics, jobs, revisions
 from ledgerlake.sources import feeds as feed_io
 from ledgerlake.sources.csv_export import read_csv, read_csv_text, write_csv
 from ledgerlake.sources.lake import CURATED, REJECTED, TRUSTED, Lake
@@ -699,3 +699,33 @@ def daily_stats_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily statistics that late lines changed after their nightly publication, old and new."""
     src = Sources(spark, tables_dir)
     return restatements.restatements(src.lines(DEPOSITS), src.lines(WITHDRAWALS), src.lines(LEVELS))
+
+
+def catch_up_new_lines(spark: SparkSession, tables_dir: str, cutoff: str = CUTOFF,
+                       until: str = "9999-01-01 00:00:00") -> DataFrame:
+    """Load the lines landed before the cutoff, then take in only later ones; the curated daily_stats."""
+    lake = _lake(spark, "catch-up")
+    feeds = Sources(spark, tables_dir).feeds
+    revisions.first_load(lake, feeds, cutoff)
+    revisions.catch_up(lake, feeds, until)
+    return jobs.read_curated(lake, "daily_stats")
+
+
+def recover_quarantined_lines(spark: SparkSession, tables_dir: str, formats=(revisions.DAY_FIRST,)) -> DataFrame:
+    """Load everything, then bring in quarantined lines of further timestamp formats; the curated daily_stats."""
+    lake = _loaded_lake(spark, tables_dir, "recover", start=None, end=None)
+    revisions.accept_formats(lake, formats)
+    return jobs.read_curated(lake, "daily_stats")
+
+
+def erase_unlisted_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load everything, then erase accounts that are not on the user list; the curated daily_stats."""
+    lake = _loaded_lake(spark, tables_dir, "erase", start=None, end=None)
+    revisions.erase_unlisted(lake, Sources(spark, tables_dir).feeds[USERS.landing])
+    return jobs.read_curated(lake, "daily_stats")
+
+
+def load_csv_dump(spark: SparkSession, dump_dir: str) -> DataFrame:
+    """Load the star schema from CSV feeds, in which the lowest line is the last; the curated daily_stats."""
+    lake = _lake(spark, "csv-etl")
+    return jobs.run_etl_range(lake, Sources(spark, dump_dir, fmt="csv", line_breaks=True).feeds)

@@ -33,8 +33,8 @@ def read_feed(spark: SparkSession, path: str, spec: TableSpec, fmt: str = "parqu
               line_breaks: bool = False) -> DataFrame:
     """Read one landing feed by column name; every declared column comes back as text.
 
-    A feed without ``landed_at`` gets a null one, and the order of lines in the file alone decides
-    which is last; such a feed must be one file, since Spark reads several in order of size.
+    In a CSV feed without ``landed_at`` the order of lines decides which is last, over all files by
+    name; see ``in_file_order``. Other formats without it get a null one, and must be one file.
     ``line_breaks`` allows them inside quoted CSV fields; such files are not split.
 
     Columns are bound by header name, never by position, and extra columns are
@@ -51,12 +51,37 @@ def read_feed(spark: SparkSession, path: str, spec: TableSpec, fmt: str = "parqu
     else:
         df = spark.read.format(fmt).load(path)
     cols = [F.col(c).cast("string").alias(c) for c in spec.names]
+    if spec.time_col and fmt == "csv" and "landed_at" not in df.columns:
+        df = in_file_order(df, path)
     if spec.time_col:
         landed = F.col("landed_at") if "landed_at" in df.columns else F.lit(None)
         cols.append(landed.cast("timestamp_ntz").alias("landed_at"))
     return df.select(*cols)
 
 
+def in_file_order(df: DataFrame, path: str) -> DataFrame:
+    """Give each line of text files a ``landed_at`` that follows its place: files by name, then blocks.
+
+    Spark deals blocks to tasks by size, so the order of tasks says nothing. A block's lines get the
+    number of bytes before it, counted in microseconds from 1970. Within a block the line identity
+    follows the file. Only the list of files, with their sizes, goes through the driver.
+    """
+    spark = df.sparkSession
+    files = (spark.read.format("binaryFile").load(path)  # the content is not read
+             .select("_metadata.file_path", "_metadata.file_size").collect())
+    before, places = 0, []
+    for name, size in sorted(map(tuple, files)):
+        places.append((name, before))
+        before += size
+    places = spark.createDataFrame(places, "_file string, _before bigint")
+    place = F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=(F.col("_before") + F.col("_start")).cast("decimal(18,0)") / 1000000)
+    # An inner broadcast join keeps the lines of each task as they are, in order.
+    return (df.withColumn("_file", F.col("_metadata.file_path"))
+            .withColumn("_start", F.col("_metadata.file_block_start"))
+            .join(F.broadcast(places), "_file")
+            .withColumn("landed_at", place).drop("_file", "_before", "_start"))
+
+
 def with_line_id(df: DataFrame) -> DataFrame:
     """Attach a unique line identity in scan order. Call directly on a file scan."""
     return df.withColumn(LINE_ID, F.monotonically_increasing_id())

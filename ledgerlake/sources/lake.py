@@ -153,6 +153,20 @@ class Lake:
             if cleaned is None or cleaned.issuperset(self._read_lines(record)):
                 self._delete(record)
 
+    # -- notes ---------------------------------------------------------------
+    def note(self, name: str) -> list[str]:
+        """Lines of the newest note of that name; none if there is no such note."""
+        records = self._records(f"_notes/{name}")
+        newest = max(records, key=lambda r: self._fs.getFileStatus(self._path(r)).getModificationTime(), default=None)
+        return self._read_lines(newest) if newest else []
+
+    def set_note(self, name: str, lines: list[str]) -> None:
+        """Keep a few lines of text with the lake, in place of an earlier note of that name."""
+        earlier = self._records(f"_notes/{name}")
+        self._write_lines(f"_notes/{name}", lines)
+        for record in earlier:
+            self._delete(record)
+
     # -- writes ------------------------------------------------------------
     def replace_days(self, df: DataFrame, layer: str, table: str, day_col: str,
                      days: Iterable | None = None, complete: bool = False,
