@@ -196,6 +196,14 @@ def test_other_colons_are_no_addresses(text):
     assert personal_data.loose_spans(text) == []
 
 
+def test_parts_with_thousands_of_leading_zeros():
+    # Made up: longer than Python reads as a number.
+    for n, kinds in ((5000, ["ip"]), (3, ["ip"])):
+        found, failed = personal_data.strict_spans("0" * n + "1.2.3.0")
+        assert [s.kind for s in found if s.kind == "ip"] == kinds
+    assert not [s for s in personal_data.strict_spans("1" * 5000 + ".2.3.4")[0] if s.kind == "ip"]
+
+
 def test_trees_add_looser_formats(spark):
     # Numbers are made up: card numbers with a right and a wrong last digit, and a phone number.
     rng = random.Random(2)
