@@ -4,13 +4,13 @@
    with equal sets count as one from here on. Texts that share a band key with another also keep
    their set and a packed signature: the low bits of the minimum in each of 512 parts of the
    hash range.
-2. In each band bucket every text is paired with the bucket's smallest identifier. Signatures
-   estimate the similarity by counting equal low bits, corrected for chance; likely pairs are
-   confirmed on full sets, and confirmed links join texts into components. Small sets are too
-   coarse for an estimate: their pairs are all confirmed, unless their sizes alone rule a link out.
-3. In buckets that still hold several components, all texts outside the largest component are
-   paired with every text of another component, in the same way. So no pair that shares a bucket
-   goes unseen unless its ends are joined already, and a bucket of copies costs linear work.
+2. Each band bucket is led by its most typical text, its hub. A pair that is alone with its hub is
+   estimated from the signatures, by counting equal low bits corrected for chance, and dropped if
+   it seems far from similar. All others are compared with their hub on full sets.
+3. Texts near the hub are joined through it. A text away from the hub can only be similar to texts
+   that differ from the hub in the same shingles, so only texts that share one of their rarest
+   differences are paired, and only if nothing has joined them yet. A large group of copies never
+   costs all of its pairs, and no similar pair that shares a bucket stays apart.
 """
 
 from __future__ import annotations
@@ -32,9 +32,11 @@ BANDS, ROWS = 24, 4
 #: in a quarter of cases.
 PARTS, BITS = 512, 2
 #: Estimates spread around the truth by 0.02; a pair is dropped only if it seems this far below.
-SLACK = 0.09
+SLACK = 0.12
 #: With fewer shingles than this in either set, one collision among the parts can outweigh the slack.
 SMALL = 64
+#: Texts of a group that are looked at to learn which shingles are common in it.
+PROBES = 12
 
 
 def band_keys(docs: DataFrame, size: int, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
@@ -131,7 +133,101 @@ def confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     both = (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x")).hint("merge"), "a")
             .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y")).hint("merge"), "b"))
     shared = F.size(F.array_intersect("x", "y"))
-    return both.where(100 * shared >= percent * (F.size("x") + F.size("y") - shared)).select("a", "b")
+    return both.where(100 * shared >= percent * (F.size("x") + F.size("y") - shared)).select(pairs.columns)
+
+
+def common_shingles(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Per hub: shingles that several of PROBES texts of its group hold. It only guides an order."""
+    picks = pairs.groupBy("hub").agg(F.array_distinct(F.array(
+        *(F.min_by("doc_id", F.xxhash64("doc_id", F.lit(i))) for i in range(PROBES)))).alias("picks"))
+    return (picks.where(F.size("picks") > 2).select("hub", F.explode("picks").alias("doc_id"))
+            .join(sets.select("doc_id", F.explode("shingles").alias("shingle")).hint("merge"), "doc_id")
+            .groupBy("hub", "shingle").count().where("count > 1")
+            .groupBy("hub").agg(F.collect_list("shingle").alias("common")))
+
+
+def differences(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Compare each text with its hub on full sets: whether they link, and where else to look.
+
+    Two sets link when their difference holds at most `few / many` of their summed sizes. Let the
+    excess of a text be `many` times its difference from the hub less `few` times its size. Then two
+    texts link exactly when the sum of their excesses is at most 2 * many times the differences
+    that they share. If one of them is away from the hub, that sum is positive. So they share at
+    least some differences, and one of these is among the first few of both in any common order.
+    Shingles that are common in the group come last, and those of the hub after those it lacks.
+
+    Returns hub, doc_id, linked, excess, d (number of differences), firsts (those to meet others
+    by), and n_short: how many of them can meet texts away from the hub; the rest only meet texts
+    near it."""
+    few, many = 100 - percent, 100 + percent
+    both = (pairs.join(common_shingles(pairs, sets).hint("merge"), "hub", "left")
+            .join(sets.select(F.col("doc_id").alias("hub"), F.col("shingles").alias("h")).hint("merge"), "hub")
+            .join(sets.select("doc_id", F.col("shingles").alias("x")).hint("merge"), "doc_id")
+            .withColumn("apart", F.concat(F.array_except("x", "h"), F.array_except("h", "x")))
+            .select("hub", "doc_id", F.size("apart").alias("d"), F.size("x").alias("n"), F.size("h").alias("n_h"),
+                    F.when(F.col("common").isNull(), F.col("apart")).otherwise(
+                        F.concat(F.array_except("apart", "common"), F.array_intersect("apart", "common"))).alias("apart")))
+    excess = many * F.col("d") - few * F.col("n")
+    linked = excess <= few * F.col("n_h")
+    # A partner's size and distance from the hub are close to the text's own.
+    similar = excess - F.ceil(200 * few / percent * F.col("n"))
+
+    def first(other: Column) -> Column:
+        shared = F.ceil((excess + F.greatest(other, similar)) / (2 * many))
+        return (F.col("d") - F.greatest(F.lit(1), shared) + 1).cast("int")
+    short = first(few * F.col("n_h") + 1)
+    # Farther from the hub than this, a text links with no text near the hub.
+    reach = few * (F.col("n") + F.col("n_h") + 200 / percent * F.least("n", "n_h"))
+    long = F.when(~linked & (many * F.col("d") <= reach), first(-few * F.col("n_h"))).otherwise(short)
+    return both.select("hub", "doc_id", "d", excess.alias("excess"), linked.alias("linked"), short.alias("n_short"),
+                       F.slice("apart", F.lit(1), F.greatest(short, long)).alias("firsts"))
+
+
+def meet(compared: DataFrame, joined: DataFrame, percent: int) -> DataFrame:
+    """Pairs that may link although nothing joins them: a, b, and their components c_a and c_b."""
+    places = (compared.join(joined.toDF("doc_id", "component").hint("merge"), "doc_id", "left")
+              .select("hub", "doc_id", "excess", "d", "linked", "n_short", F.posexplode("firsts"),
+                      F.coalesce("component", "doc_id").alias("component"))
+              .select(F.xxhash64("hub", "col").alias("key"), "doc_id", "component", "excess", "linked",
+                      (F.col("pos") < F.col("n_short")).alias("short"), (F.col("d") - F.col("pos")).alias("left")))
+    keys = (places.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                      F.every("linked").alias("near")).where("low < high and not near").select("key"))
+    places = materialize(places.join(keys.hint("merge"), "key"))
+    x, y = places.where("not linked").alias("x"), places.where("short").alias("y")
+    return (x.join(y.hint("merge"), (F.col("x.key") == F.col("y.key")) & (F.col("x.component") != F.col("y.component"))
+                   & (F.col("x.short") | F.col("y.linked"))
+                   & (F.col("y.linked") | (F.col("x.doc_id") < F.col("y.doc_id")))
+                   & (F.col("x.excess") + F.col("y.excess")
+                      <= 2 * (100 + percent) * F.least("x.left", "y.left")))
+            .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"),
+                    F.col("x.component").alias("c_a"), F.col("y.component").alias("c_b")).distinct())
+
+
+def likely(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) that their signatures do not rule out."""
+    marks = sets.select("doc_id", "signature", F.size("shingles").alias("n"))
+    return (pairs.join(marks.toDF("a", "x", "n_x").hint("merge"), "a").join(marks.toDF("b", "y", "n_y").hint("merge"), "b")
+            .where(may_link(F.col("x"), F.col("n_x"), F.col("y"), F.col("n_y"), percent)).select(pairs.columns))
+
+
+def find_components(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Components (node, component) of all similar texts that share a key.
+
+    members: key, doc_id, weight; the text of largest weight becomes the hub of its key."""
+    hubs = members.groupBy("key").agg(F.max(F.struct("weight", "doc_id")).getField("doc_id").alias("hub"))
+    pairs = materialize(members.join(hubs.hint("merge"), "key").where("doc_id <> hub").select("hub", "doc_id").distinct())
+    alone = pairs.groupBy("hub").agg((F.count("*") == 1).alias("alone"))
+    pairs = pairs.join(alone.hint("merge"), "hub")
+    lone = pairs.where("alone").select(F.col("hub").alias("a"), F.col("doc_id").alias("b"))
+    compared = materialize(differences(pairs.where("not alone").drop("alone"), sets, percent))
+    links = materialize(confirm(likely(lone, sets, percent), sets, percent)
+                        .union(compared.where("linked").select("hub", "doc_id")))
+    joined = components(links)
+    more = materialize(confirm(likely(meet(compared, joined, percent), sets, percent), sets, percent)
+                       .select("c_a", "c_b").distinct())
+    if more.isEmpty():
+        return joined
+    return components(joined.toDF("a", "b").union(more))
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80,
@@ -148,39 +244,15 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80,
     known = keyed.where("n_shingles > 0 and doc_id is not null")
     same = known.groupBy(*digest).agg(F.min("doc_id").alias("first_id"))
     distinct = known.join(same.hint("merge"), digest).where("doc_id = first_id").dropDuplicates(["doc_id"])
-    banded = distinct.select("doc_id", F.explode("bands").alias("band"))
-    buckets = banded.groupBy("band").agg(F.min("doc_id").alias("hub"), F.count("*").alias("n")).where("n > 1")
-    members = materialize(banded.join(buckets.drop("n").hint("merge"), "band"))
-
-    ids = members.select("doc_id").distinct()
-    texts = docs.select("doc_id", "text").join(ids.hint("merge"), "doc_id", "left_semi")
+    banded = distinct.select("doc_id", F.explode("bands").alias("key"))
+    buckets = banded.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    members = materialize(banded.join(buckets.hint("merge"), "key"))
+    # The texts most like the others of a group share the most buckets with them.
+    typical = members.groupBy("doc_id").agg(F.sum("n").alias("weight"))
+    members = members.drop("n").join(typical.hint("merge"), "doc_id")
+    texts = docs.select("doc_id", "text").join(typical.hint("merge"), "doc_id", "left_semi")
     sets = materialize(shingle_sets(texts, size).dropDuplicates(["doc_id"]))
-    marks = sets.select("doc_id", "signature", F.size("shingles").alias("n"))
-    seen = materialize(
-        members.where("doc_id <> hub").select(F.col("hub").alias("a"), F.col("doc_id").alias("b")).distinct()
-        .join(marks.toDF("a", "x", "n_x").hint("merge"), "a").join(marks.toDF("b", "y", "n_y").hint("merge"), "b")
-        .where(may_link(F.col("x"), F.col("n_x"), F.col("y"), F.col("n_y"), percent)).select("a", "b"))
-    links = materialize(confirm(seen, sets, percent))
-    joined = components(links)
-
-    split = (members.select("band", "doc_id").join(joined.toDF("doc_id", "component"), "doc_id", "left")
-             .withColumn("component", F.coalesce("component", "doc_id")))
-    counts = split.groupBy("band", "component").agg(F.count("*").alias("n"))
-    mixed = (counts.groupBy("band").agg(F.max_by("component", F.struct("n", "component")).alias("main"),
-                                        F.count("*").alias("parts")).where("parts > 1").drop("parts"))
-    split = materialize(split.join(mixed, "band")
-                        .join(marks.join(distinct.select("doc_id", "bands"), "doc_id").hint("merge"), "doc_id"))
-    x, y = split.where("component <> main").alias("x"), split.alias("y")
-    rest = (x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.component") != F.col("y.component"))
-                   & ((F.col("y.component") == F.col("y.main")) | (F.col("x.doc_id") < F.col("y.doc_id")))
-                   & may_link(F.col("x.signature"), F.col("x.n"), F.col("y.signature"), F.col("y.n"), percent)
-                   # of all the buckets that two texts share, the first one pairs them
-                   & (F.array_intersect("x.bands", "y.bands")[0] == F.col("x.band")))
-            .select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
-            .distinct().join(seen.hint("merge"), ["a", "b"], "left_anti"))
-    more = materialize(confirm(rest, sets, percent))
-    if not more.isEmpty():
-        joined = components(links.union(more))
+    joined = find_components(members, sets, percent)
 
     groups = (same.join(joined.toDF("first_id", "component"), "first_id", "left")
               .select(*digest, F.coalesce("component", "first_id").alias("component_id")))
@@ -192,6 +264,11 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80,
 
 
 def drop_near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """One document of each group of near duplicates, with all its columns."""
-    gone = near_duplicates(docs, size, percent).where("not kept").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    """One text of each group of near duplicates, with all columns of its rows.
+
+    Rows are told apart by their text alone, so null and repeated doc_ids are no matter. Rows with
+    exactly the same text stay or go together; null and empty texts stay."""
+    key = F.xxhash64("text")
+    texts = docs.select(key.alias("doc_id"), "text")
+    gone = near_duplicates(texts, size, percent).where("not kept").select(F.col("doc_id").alias("_gone")).distinct()
+    return docs.join(gone, key == F.col("_gone"), "left_anti").select(docs.columns)

@@ -109,6 +109,46 @@ def test_near_duplicates(spark, docs, rows, size):
     assert near_duplicates.near_duplicates(empty(spark)).count() == 0
 
 
+def test_large_groups_of_near_copies(spark):
+    # Made up: copies of two versions of a text, with changes that mostly lie near the limit of
+    # similarity, and other texts that share a long passage.
+    rng = random.Random(3)
+    base = prose(rng, 100).split(" ")
+    second = [*base[:60], *prose(rng, 40).split(" ")]
+    texts = [" ".join([*prose(rng, 60).split(" "), *base[:60]]) for _ in range(150)]
+    for k in range(900):
+        words = list(base if k % 3 else second)
+        for _ in range(rng.randrange(1, 9)):
+            at = rng.randrange(len(words))
+            words[at:at + rng.randrange(2)] = [rng.choice(WORDS)] if rng.random() < 0.8 else []
+        texts.append(" ".join(words))
+    sets = [{tuple(t.lower().split(" ")[k:k + 5]) for k in range(len(t.split(" ")) - 4)} for t in texts]
+    places = {x: i for i, x in enumerate(set().union(*sets))}
+    held = np.zeros((len(sets), len(places)), np.float32)
+    for i, own in enumerate(sets):
+        held[i, [places[x] for x in own]] = 1
+    shared, n = held @ held.T, held.sum(axis=1)
+    links = 100 * shared >= 80 * (n[:, None] + n - shared)
+    smallest, before = np.arange(len(sets)), None
+    while before is None or (before != smallest).any():
+        before = smallest
+        smallest = np.where(links, smallest, len(sets)).min(axis=1)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(docs).collect()}
+    assert [i for i, low in enumerate(smallest) if got[i] != low] == []
+    assert 200 < len(set(smallest)) < 900
+
+
+def test_near_copies_are_dropped_by_text_and_not_by_id(spark):
+    rng = random.Random(4)
+    one, other = prose(rng, 80), prose(rng, 80)
+    rows = [(None, one), (None, other), (1, one + " new"), (1, "something else"), (2, None), (2, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = [tuple(r) for r in near_duplicates.drop_near_duplicates(docs).collect()]
+    assert len(got) == 5 and set(got) < set(rows)
+    assert sum((t or "").startswith(one) for _, t in got) == 1
+
+
 def test_short_near_duplicates_are_all_linked(spark):
     # Sets of 4 and 5 shingles that share 4: exactly 80 %.
     rng = random.Random(8)
