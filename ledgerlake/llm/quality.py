@@ -69,9 +69,11 @@ def document_statistics(docs: DataFrame) -> DataFrame:
             rows = statistics(b.column("text"))
             at = pa.array(np.arange(len(rows) + 1) * rows.shape[1], pa.int32())
             yield pa.RecordBatch.from_arrays(
-                [b.column("doc_id"), pa.ListArray.from_arrays(at, pa.array(rows.astype(np.float32).reshape(-1)))],
-                names=["doc_id", "stats"])
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, stats array<float>")
+                [b.column("doc_id"), b.column("text_key"),
+                 pa.ListArray.from_arrays(at, pa.array(rows.astype(np.float32).reshape(-1)))],
+                names=["doc_id", "text_key", "stats"])
+    return (docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
+            .mapInArrow(run, "doc_id long, text_key long, stats array<float>"))
 
 
 def held_out(doc_id: str = "doc_id") -> F.Column:
@@ -174,6 +176,10 @@ def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) ->
     and predicted (1 where score >= threshold). Null texts count as empty and are scored too;
     repeated documents give repeated rows; labels that are null or conflict count as they come.
     Without any label every score is 0.5. Other columns are ignored."""
+    return _scores(docs, labels, threshold).drop("text_key")
+
+
+def _scores(docs: DataFrame, labels: DataFrame, threshold: float) -> DataFrame:
     stats = materialize(document_statistics(docs))
     labelled = (stats.join(labels.select("doc_id", F.col("quality").cast("double").alias("label"))
                            .where("label is not null"), "doc_id").where(~held_out()))
@@ -185,13 +191,15 @@ def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) ->
             scores = model.score(x).clip(0, 1) if model else np.full(len(b), 0.5)
             out = [zlib.crc32(str(i).encode()) % 5 == 0 if i is not None else None for i in b.column("doc_id").to_pylist()]
             yield pa.RecordBatch.from_arrays(
-                [b.column("doc_id"), pa.array(out, pa.bool_()), pa.array(scores),
+                [b.column("doc_id"), b.column("text_key"), pa.array(out, pa.bool_()), pa.array(scores),
                  pa.array((scores >= threshold).astype(np.int32))],
-                names=["doc_id", "held_out", "score", "predicted"])
-    return stats.mapInArrow(run, "doc_id long, held_out boolean, score double, predicted int")
+                names=["doc_id", "text_key", "held_out", "score", "predicted"])
+    return stats.mapInArrow(run, "doc_id long, text_key long, held_out boolean, score double, predicted int")
 
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
-    """Documents that the classifier accepts, with all their columns."""
-    gone = score_quality(docs, labels, threshold).where("predicted = 0").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    """Documents that the classifier accepts, with all their columns.
+
+    Each row is judged by its own text, so null and repeated doc_ids are no matter."""
+    gone = _scores(docs, labels, threshold).where("predicted = 0").select(F.col("text_key").alias("_gone")).distinct()
+    return docs.join(gone, F.xxhash64("text") == F.col("_gone"), "left_anti").select(docs.columns)

@@ -263,6 +263,10 @@ def test_quality_on_held_out_rows(spark):
     got = quality.score_quality(docs, labels).where("held_out and doc_id < 600").collect()
     assert len(got) > 80 and np.mean([r.predicted == r.doc_id % 2 for r in got]) > 0.97
     assert quality.score_quality(docs, labels.limit(0)).where("score = 0.5").count() == len(texts)
+    # A good and a bad text under one doc_id, and both without any.
+    odd = spark.createDataFrame([(i, t) for i in (700, None) for t in (prose(rng, 60), texts[0][:-1])], docs.schema)
+    kept = quality.drop_low_quality(docs.union(odd), labels).where("doc_id = 700 or doc_id is null").collect()
+    assert sorted(r.doc_id or 0 for r in kept) == [0, 700] and not any("$$$" in r.text for r in kept)
 
 
 def test_fingerprint_search_equals_brute_force(spark):
