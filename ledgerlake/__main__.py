@@ -2,6 +2,7 @@
 
     python -m ledgerlake etl --feeds DIR --lake DIR [--start D --end D]
     python -m ledgerlake reload --feeds DIR --lake DIR --day D [--day D ...]
+    python -m ledgerlake adopt --tables DIR --lake DIR --first-day D
     python -m ledgerlake answers --lake DIR --out DIR
     python -m ledgerlake export --lake DIR --out DIR
     python -m ledgerlake job NAME --feeds DIR --out DIR [--format parquet|csv]
@@ -17,7 +18,7 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from ledgerlake.plans import jobs, reports
+from ledgerlake.plans import adoption, jobs, reports
 from ledgerlake.sources.feeds import read_feeds
 from ledgerlake.sources.lake import Lake
 
@@ -49,6 +50,10 @@ def main(argv: list[str] | None = None) -> None:
     for command in (etl, rel):
         command.add_argument("--feed-format", default="parquet", choices=["parquet", "csv"])
         command.add_argument("--line-breaks", action="store_true", help="quoted CSV fields may hold line breaks")
+    adopt = sub.add_parser("adopt", help="start a lake from curated CSV tables of an earlier system")
+    adopt.add_argument("--tables", required=True)
+    adopt.add_argument("--lake", required=True)
+    adopt.add_argument("--first-day", required=True, help="first day to load from feeds")
     for name, text in (("answers", "answer the business questions from the curated tables"),
                        ("export", "write every curated table as CSV")):
         command = sub.add_parser(name, help=text)
@@ -68,6 +73,8 @@ def main(argv: list[str] | None = None) -> None:
             jobs.run_etl_range(Lake(spark, args.lake), feeds, args.start, args.end)
         else:
             jobs.reload_days(Lake(spark, args.lake), feeds, args.day)
+    elif args.command == "adopt":
+        adoption.adopt(Lake(spark, args.lake), args.tables, args.first_day)
     elif args.command == "answers":
         reports.answers_from_lake(Lake(spark, args.lake)).write.mode("errorifexists").parquet(args.out)
     elif args.command == "export":

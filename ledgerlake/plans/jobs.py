@@ -21,12 +21,15 @@ from ledgerlake.operators import cleaning, merges, models
 from ledgerlake.operators.days import as_date, day_condition, day_range
 from ledgerlake.sources.csv_export import write_csv
 from ledgerlake.sources.feeds import LINE_ID
-from ledgerlake.sources.lake import CURATED, QUARANTINE, RAW, TRUSTED, Lake
+from ledgerlake.sources.lake import CURATED, HISTORY, QUARANTINE, RAW, TRUSTED, Lake
 from ledgerlake.specs import CURATED as CURATED_TABLES
 from ledgerlake.specs import DEPOSITS, EVENTS, LEVELS, TIMESTAMPED_FEEDS, USERS, WITHDRAWALS
 
 CURATED_ORDER = ("dim_user", "deposit", "withdrawal", "user_level", "dim_user_jurisdiction",
                  "user_daily_snapshot", "daily_stats")
+#: Note of a lake whose earlier days were taken over, and the tables kept as they came.
+FIRST_OPEN_DAY = "first_open_day"
+WITH_HISTORY = ("dim_user", "deposit", "withdrawal")
 
 
 def work_root(spark: SparkSession, name: str = "lake") -> str:
@@ -51,6 +54,17 @@ def _selected_days(start, end, days) -> list[str] | None:
     return None
 
 
+def first_open_day(lake: Lake) -> str | None:
+    """The day from which the lake is loaded from feeds; None if all its days are."""
+    return next(iter(lake.note(FIRST_OPEN_DAY)), None)
+
+
+def open_days(lake: Lake, days: Iterable[str]) -> list[str]:
+    """The days that may be cleaned and loaded: not those taken over from an earlier system."""
+    first = first_open_day(lake)
+    return [d for d in days if first is None or d >= first]
+
+
 # -- landing -> raw --------------------------------------------------------------
 def ingest(lake: Lake, feeds: dict[str, DataFrame], specs=TIMESTAMPED_FEEDS,
            days: Iterable | None = None) -> DataFrame:
@@ -158,7 +172,7 @@ def clean(lake: Lake, start=None, end=None, days: Iterable | None = None,
         raw_days = lake.days(RAW, spec.landing, "batch_date")
         if wanted is not None:
             raw_days = sorted(set(raw_days) & set(wanted))
-        target = wanted if (authoritative and wanted is not None) else raw_days
+        target = open_days(lake, wanted if (authoritative and wanted is not None) else raw_days)
         lines = read_raw(lake, spec, start, end, days)
         lake.replace_days(cleaning.clean_feed(lines, spec), TRUSTED, spec.name, "batch_date", target)
         lake.unmark_days(spec.landing, wanted)
@@ -185,6 +199,11 @@ def read_curated(lake: Lake, name: str) -> DataFrame:
     return lake.read(CURATED, name, schema, day_col)
 
 
+def read_history(lake: Lake, name: str) -> DataFrame:
+    """A curated table as it was taken over from an earlier system; without one, no rows."""
+    return lake.read(HISTORY, name, CURATED_TABLES[name][0])
+
+
 def export_csv(lake: Lake, folder: str) -> dict[str, T.StructType]:
     """Write each curated table as headered CSV under its name; returns the columns of each."""
     out = {}
@@ -206,6 +225,7 @@ def load(lake: Lake, start=None, end=None, days: Iterable | None = None,
     sel = _selected_days(start, end, days)
     if sel is None:
         sel = sorted(set().union(*[lake.days(TRUSTED, s.name, "batch_date") for s in TIMESTAMPED_FEEDS]))
+    sel = open_days(lake, sel)
     if not sel:
         return
     tables = set(tables)

@@ -10,7 +10,7 @@ transaction's last row goes, the row that it had replaced on an earlier day coun
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +19,8 @@ from ledgerlake.functions import has_text
 from ledgerlake.operators import cleaning, merges, models
 from ledgerlake.operators.days import day_condition
 from ledgerlake.plans import jobs
-from ledgerlake.sources.lake import CURATED, QUARANTINE, RAW, TRUSTED, Lake
+from ledgerlake.sources.lake import CURATED, HISTORY, QUARANTINE, RAW, TRUSTED, Lake
+from ledgerlake.specs import CURATED as CURATED_TABLES
 from ledgerlake.specs import DEPOSITS, EVENTS, LEVELS, TIMESTAMPED_FEEDS, USERS, WITHDRAWALS, TableSpec
 
 DAY_FIRST = "DD/MM/YYYY hh:mm"
@@ -40,9 +41,10 @@ def bring_up_to_date(lake: Lake) -> dict[str, list[str]]:
         lake.mark_days(spec.name, raw)
         days = lake.marked_days(spec.name)
         everything = {*lake.days(RAW, spec.landing, "batch_date"), *lake.days(TRUSTED, spec.name, "batch_date")}
-        changed[spec.name] = sorted(everything if days is None else days)
+        changed[spec.name] = jobs.open_days(lake, sorted(everything if days is None else days))
         if raw is None or raw:
             jobs.clean(lake, days=changed[spec.name], authoritative=True, specs=(spec,))
+            lake.unmark_days(spec.landing, raw)
     revise_curated(lake, changed)
     for spec in TIMESTAMPED_FEEDS:
         lake.unmark_days(spec.name, None)
@@ -63,7 +65,8 @@ def revise_curated(lake: Lake, changed: dict[str, list[str]]) -> None:
     if changed[EVENTS.name]:
         # A login that was taken back may leave an older one as the last.
         span = sorted(set().union(*(lake.days(TRUSTED, s.name, "batch_date") for s in TIMESTAMPED_FEEDS)))
-        lake.replace_table(models.dim_user(users, jobs.read_trusted(lake, EVENTS), None, None, days=span), CURATED, "dim_user")
+        logins = models.dim_user(users, jobs.read_trusted(lake, EVENTS), None, None, days=span)
+        lake.replace_table(merges.merge_dim_user(jobs.read_history(lake, "dim_user"), logins), CURATED, "dim_user")
 
     moved = lambda days: (jobs.read_trusted(lake, s, days=days) for s in (DEPOSITS, WITHDRAWALS))
     active = sorted(deposits | withdrawals | set(changed[EVENTS.name]))
@@ -82,7 +85,8 @@ def revise_fact(lake: Lake, name: str, spec: TableSpec, days: list[str]) -> None
     trusted, stored = jobs.read_trusted(lake, spec), jobs.read_curated(lake, name)
     ids = (trusted.where(day_condition("batch_date", days=days)).select("id")
            .union(stored.where(day_condition("batch_date", days=days)).select("id")).distinct())
-    rows = merges.latest_per_id(trusted.join(ids, "id", "left_semi").select(*stored.columns))
+    known = trusted.select(*stored.columns).unionByName(jobs.read_history(lake, name))
+    rows = merges.latest_per_id(known.join(ids, "id", "left_semi").select(*stored.columns))
     touched = sorted({*days, *_days(stored.join(ids, "id", "left_semi")), *_days(rows)})
     keep = stored.where(day_condition("batch_date", days=touched)).join(ids, "id", "left_anti")
     lake.replace_days(keep.select(*stored.columns).unionByName(rows), CURATED, name, "batch_date", touched)
@@ -174,14 +178,33 @@ def erase_unlisted(lake: Lake, user_list: DataFrame) -> dict[str, list[str]]:
     lake.replace_table(user_list.select("user_id"), RAW, USERS.landing)
     lake.replace_table(listed, TRUSTED, USERS.name)
     listed = jobs.read_trusted(lake, USERS)
+    stays = lambda df: (df.where(~F.coalesce(has_text("user_id"), F.lit(False)))
+                        .unionByName(df.where(has_text("user_id")).join(listed, "user_id", "left_semi").select(df.columns)))
+    gone = lambda df: df.where(has_text("user_id")).join(listed, "user_id", "left_anti")
+    if jobs.first_open_day(lake):
+        _erase_from_closed_days(lake, stays, gone)
+    lake.replace_table(stays(jobs.read_curated(lake, "dim_user")), CURATED, "dim_user")
     for spec in TIMESTAMPED_FEEDS:
         raw, aside = jobs.read_raw(lake, spec), jobs.read_quarantine(lake, spec)
-        gone = raw.where(has_text("user_id")).join(listed, "user_id", "left_anti")
-        days = _days(gone)
-        stays = lambda df: (df.where(~F.coalesce(has_text("user_id"), F.lit(False)))
-                            .unionByName(df.where(has_text("user_id")).join(listed, "user_id", "left_semi").select(df.columns)))
+        days = _days(gone(raw))
         if days:
             lake.mark_days(spec.landing, days)
             lake.replace_days(stays(jobs.read_raw(lake, spec, days=days)), RAW, spec.landing, "batch_date", days)
         lake.replace_table(stays(aside), QUARANTINE, spec.landing)
     return bring_up_to_date(lake)
+
+
+def _erase_from_closed_days(lake: Lake, stays: Callable[[DataFrame], DataFrame], gone: Callable[[DataFrame], DataFrame]) -> None:
+    """Remove accounts from days taken over from an earlier system.
+
+    The daily statistics of these days stay as published: they name no account, and no lines are left
+    to count them again."""
+    for name in jobs.WITH_HISTORY:
+        lake.replace_table(stays(jobs.read_history(lake, name)), HISTORY, name)
+    for name in ("deposit", "withdrawal", "user_level", "user_daily_snapshot"):
+        day = CURATED_TABLES[name][1]
+        closed = jobs.read_curated(lake, name).where(F.col(day) < F.lit(jobs.first_open_day(lake)).cast("date"))
+        days = _days(gone(closed).select(F.col(day).alias("batch_date")))
+        if days:
+            lake.replace_days(stays(closed), CURATED, name, day, days)
+    lake.replace_table(models.dim_user_jurisdiction(jobs.read_curated(lake, "user_level")), CURATED, "dim_user_jurisdiction")

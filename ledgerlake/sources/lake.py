@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 RAW, QUARANTINE, TRUSTED, CURATED, REJECTED = "raw", "quarantine", "trusted", "curated", "rejected"
+#: Tables taken over from an earlier system, as they came.
+HISTORY = "history"
 ALL_DAYS = "all"
 
 
