@@ -244,14 +244,26 @@ def test_parts_with_thousands_of_leading_zeros():
     assert not [s for s in personal_data.strict_spans("1" * 5000 + ".2.3.4")[0] if s.kind == "ip"]
 
 
-def test_trees_add_looser_formats(spark):
-    # Numbers are made up: card numbers with a right and a wrong last digit, and a phone number.
+def test_trees_tell_looser_formats_from_look_alikes(spark):
+    # All addresses and numbers are made up.
     rng = random.Random(2)
-    texts = [f"card {rng.randrange(10**15, 10**16)} or call +1 (555) 555-{rng.randrange(1000, 9999)}" for _ in range(400)]
-    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+
+    def text():
+        card = str(rng.randrange(10**14, 10**15))
+        card = next(card + d for d in "0123456789" if personal_data.luhn(card + d))
+        return rng.choice([f"write to {prose(rng, 1)}@{prose(rng, 1)}.{rng.choice(['com', 'org', 'de'])} soon", f"card {card} was used",
+                           f"call +1 (555) 555-{rng.randrange(1000, 9999)} today",
+                           "host " + ".".join(str(rng.randrange(256)) for _ in range(4)) + " is down"])
+    docs = spark.createDataFrame([(i, f"{prose(rng, 8)} {text()} {prose(rng, 8)}") for i in range(1200)], "doc_id long, text string")
     trees = personal_data.learn_trees(docs)
-    found, added = personal_data.find_spans("call 555-555-0199 today", trees)
-    assert not found and all(s.kind == "phone" for s in added)
+    added = lambda t: [(s.kind, t[s.start:s.end]) for s in personal_data.find_spans(t, trees)[1]]
+    assert added("call 555-555-0199 today") == [("phone", "555-555-0199")]
+    assert added("card 4111.1111.1111.1111 was used") == [("card", "4111.1111.1111.1111")]
+    assert added("write to jane (at) example.com soon") == [("email", "jane (at) example.com")]
+    assert added("host 2001:db8::1 is down") == [("ip", "2001:db8::1")]
+    for other in ("host 10.0.0.256 is down", "use version 1.2.3.4567 of it", "call +1 23456 today", "card 4111.1111.1111.1112 was used",
+                  "order no. 555-555-0199 was sent"):
+        assert added(other) == [], other
     assert personal_data.learn_trees(docs.limit(0)) is None
 
 
