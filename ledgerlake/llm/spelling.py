@@ -117,8 +117,9 @@ def near_words(words: DataFrame, symbols: int = SYMBOLS) -> DataFrame:
     reduced = reduced_words(words, symbols)
     asked = reduced.select("word", F.explode("near").alias("key"))
     known = reduced.select(F.col("word").alias("other"), F.col("n").alias("other_n"), F.explode("own").alias("key"))
+    # Few bytes of words stand for many keys: judged by file size, they would be broadcast through the driver.
     # Where the edited letter stands beside its like, the place of the edit may fall in two parts.
-    return (asked.join(known, "key").where(F.levenshtein("word", "other", 1) == 1)
+    return (asked.join(known.hint("merge"), "key").where(F.levenshtein("word", "other", 1) == 1)
             .select("word", "other", "other_n").distinct())
 
 
@@ -136,7 +137,7 @@ def spelling_variants(words: DataFrame, ratio: float = 2, symbols: int = SYMBOLS
         F.count("*").alias("n_near"), F.min(F.struct((-F.col("other_n")).alias("less"), F.col("other").alias("form"))).alias("best"))
     other_n = -F.col("best.less")
     leads = other_n >= ratio * F.col("n")
-    formed = materialize(words.join(best, "word", "left").select(
+    formed = materialize(words.join(best.hint("merge"), "word", "left").select(
         "word", "n", F.coalesce("n_near", F.lit(0)).alias("n_near"),
         F.when(leads, F.col("best.form")).alias("form"), F.when(leads, other_n).alias("form_n")))
 
@@ -146,6 +147,6 @@ def spelling_variants(words: DataFrame, ratio: float = 2, symbols: int = SYMBOLS
     roots = formed.where("form is not null").select("word", F.col("form").alias("root"))
     for _ in range(math.ceil(math.log2(longest + 1))):
         onward = roots.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        roots = materialize(roots.join(onward, "root", "left").select("word", F.coalesce("next", "root").alias("root")))
-    return formed.join(roots, "word", "left").select(
+        roots = materialize(roots.join(onward.hint("merge"), "root", "left").select("word", F.coalesce("next", "root").alias("root")))
+    return formed.join(roots.hint("merge"), "word", "left").select(
         "word", "n", "n_near", "form", "form_n", F.coalesce("root", "word").alias("root"))

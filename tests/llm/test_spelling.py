@@ -4,7 +4,7 @@ import random
 import re
 from collections import Counter
 
-from ledgerlake.llm.spelling import spelling_variants, word_counts
+from ledgerlake.llm.spelling import near_words, spelling_variants, word_counts
 
 
 def near(a, b):
@@ -41,6 +41,14 @@ def test_no_words(spark):
     assert spelling_variants(spark.createDataFrame([], "word string, n long")).count() == 0
 
 
+def test_vocabulary_is_not_broadcast(spark, capsys):
+    words = spark.range(100).selectExpr("string(id) as word", "id as n")
+    for result in near_words(words), spelling_variants(words):
+        result.explain()
+        plan = capsys.readouterr().out
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_words_are_counted_over_all_texts(spark):
     texts = ["Hello hello HELLO wörld WÖRLD wörld,wörld", None, "", "hello2hello short tiny tiny tiny", "straße " * 3]
     rows = [(t, 1) for t in texts]
