@@ -4,10 +4,10 @@ Strict formats are always found: e-mail and IP addresses, card numbers that pass
 and international phone numbers. Generators with high recall propose more spans, which may overlap:
 near misses of the strict formats, written-out e-mail addresses, IPv6 addresses, phone numbers
 without a country code and cards with other separators. Boosted trees score a proposal by its
-format and its surroundings. They learn from a bounded sample of documents: from strict finds, from
+format and its surroundings. They learn from three quarters of all documents: from strict finds, from
 the same finds written in looser formats, from near misses, and from versions, order numbers and other
-look-alikes put in their place. Other documents of the sample set a threshold for each kind that keeps
-the wanted precision.
+look-alikes put in their place. The other documents set a threshold for each kind that keeps the wanted
+precision.
 """
 
 from __future__ import annotations
@@ -29,10 +29,10 @@ from pyspark.sql import functions as F
 from ledgerlake.llm.tables import materialize, text_slices
 
 KINDS = ("email", "ip", "card", "phone")
-#: Documents whose candidates the trees learn from.
-SAMPLE = 20_000
 #: Share of right spans among those that the trees may select.
 PRECISION = 0.98
+#: Thresholds are multiples of 1 / STEPS.
+STEPS = 1000
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -177,12 +177,11 @@ def _nested(node):  # a node of Spark's tree
     return node.split().featureIndex(), node.split().threshold(), _nested(node.leftChild()), _nested(node.rightChild())
 
 
-def learn_trees(docs: DataFrame, sample: int = SAMPLE, precision: float = PRECISION) -> Trees | None:
-    """Boosted trees from the strict finds, their looser forms and their look-alikes in about `sample` documents.
+def learn_trees(docs: DataFrame, precision: float = PRECISION) -> Trees | None:
+    """Boosted trees from the strict finds, their looser forms and their look-alikes in all documents.
 
-    A document is chosen if a hash of its doc_id and text lies below the sample's share of all
-    documents. A quarter of them sets the thresholds; a kind that never reaches the precision there is
-    never added. None where the sample lacks right or wrong examples."""
+    A quarter of the documents, chosen by a hash of the text, sets the thresholds; a kind that never
+    reaches the precision there is never added. None where there are no right or no wrong examples."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in text_slices(batches):
             rows, labels, late = [], [], []
@@ -198,25 +197,30 @@ def learn_trees(docs: DataFrame, sample: int = SAMPLE, precision: float = PRECIS
                 late += [zlib.crc32(text.encode()) % 4 == 0] * (len(rows) - len(late))
             yield pa.RecordBatch.from_arrays([pa.array(rows, pa.list_(pa.float64())), pa.array(labels, pa.float64()),
                                               pa.array(late, pa.bool_())], names=["x", "label", "late"])
-    share = sample / max(sample, docs.count())
-    chosen = docs.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(2**40)) < int(share * 2**40))
-    rows = materialize(chosen.select("text").mapInArrow(run, "x array<double>, label double, late boolean"))
+    rows = materialize(docs.select("text").mapInArrow(run, "x array<double>, label double, late boolean"))
     rows = rows.select(array_to_vector("x").alias("features"), "x", "label", "late")
-    early = rows.where("not late").coalesce(4)
+    early = rows.where("not late")
     if early.select("label").distinct().count() < 2:
         return None
     model = GBTClassifier(maxIter=20, maxDepth=5, stepSize=0.3, seed=7).fit(early)
     trees = Trees(list(model.treeWeights), [_nested(t._call_java("rootNode")) for t in model.trees], {})
-    scored: dict[str, list[tuple[float, float]]] = {k: [] for k in KINDS}
-    for r in rows.where("late").select("x", "label").toLocalIterator():
-        scored[KINDS[r.x.index(1.0)]].append((trees.score(r.x), r.label))
-    for kind, pairs in scored.items():
-        pairs.sort(reverse=True)
-        right = 0.0
-        for i, (score, label) in enumerate(pairs, 1):
-            right += label
-            if right >= precision * i and (i == len(pairs) or pairs[i][0] < score):
-                trees.thresholds[kind] = max(score, 0.5)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            x = b.column("x").to_pylist()
+            steps = [math.floor(trees.score(v) * STEPS) for v in x]
+            yield pa.RecordBatch.from_arrays([pa.array([v.index(1.0) for v in x], pa.int32()), pa.array(steps, pa.int32()),
+                                              b.column("label")], names=["kind", "step", "label"])
+    # At most STEPS / 2 rows a kind, however many examples there are.
+    scored = (rows.where("late").select("x", "label").mapInArrow(score, "kind int, step int, label double")
+              .where(F.col("step") >= STEPS // 2).groupBy("kind", "step").agg(F.sum("label").alias("right"), F.count("*").alias("n")))
+    totals = {kind: [0.0, 0] for kind in KINDS}
+    for r in sorted(scored.collect(), key=lambda r: -r.step):
+        total = totals[KINDS[r.kind]]
+        total[0] += r.right
+        total[1] += r.n
+        if total[0] >= precision * total[1]:
+            trees.thresholds[KINDS[r.kind]] = r.step / STEPS
     return trees
 
 

@@ -267,6 +267,16 @@ def test_trees_tell_looser_formats_from_look_alikes(spark):
     assert personal_data.learn_trees(docs.limit(0)) is None
 
 
+def test_trees_learn_from_every_document(spark, monkeypatch):
+    # Made-up numbers, in few of many documents.
+    examples = []
+    monkeypatch.setattr(personal_data, "materialize", lambda df: examples.append(df.cache()) or examples[0])
+    number = F.concat(F.lit("call +1 555 555 "), F.col("id") + 100000)
+    docs = spark.range(60_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 1000 == 7, number).otherwise("none").alias("text"))
+    personal_data.learn_trees(docs)
+    assert examples[0].where("label = 1 and x[3] = 1 and x[4] = length('+1 555 555 100007')").count() == 60
+
+
 def test_quality_on_held_out_rows(spark):
     rng = random.Random(3)
     texts = [prose(rng, 60) if i % 2 else re.sub(" ", "$$$ ", prose(rng, 60)).upper() for i in range(600)] + [None, ""]
