@@ -28,15 +28,15 @@ def _col(c: Column | str) -> Column:
 
 
 def _iso_parts(c: Column, with_fraction: bool) -> Column:
-    date = F.regexp_extract(c, ISO_DATETIME, 1)
-    time = F.regexp_extract(c, ISO_DATETIME, 2)
-    parts = [date, F.lit(" "), time]
+    # Matching is most of the cost of reading a feed: one match tells that the text is right, and
+    # then date and time are its first 19 characters.
+    text = F.substring(c, 1, 19)
     if with_fraction:
-        parts.append(F.regexp_extract(c, ISO_DATETIME, 3))
+        text = F.when(F.substring(c, 20, 1) == ".", F.concat(text, F.regexp_extract(c, ISO_DATETIME, 3))).otherwise(text)
     # The offset is dropped, never applied: the digits are local wall-clock time.
     # Casting to timestamp_ntz does not consult the session time zone, so a
     # daylight-saving gap cannot move the value; an impossible date gives null.
-    return F.when(c.rlike(ISO_DATETIME), F.concat(*parts).try_cast("timestamp_ntz"))
+    return F.when(c.rlike(ISO_DATETIME), text.try_cast("timestamp_ntz"))
 
 
 def iso_wall_clock(c: Column | str) -> Column:

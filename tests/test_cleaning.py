@@ -4,6 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from ledgerlake.functions import iso_wall_clock, iso_whole_seconds
 from ledgerlake.operators import cleaning
 from ledgerlake.specs import DEPOSITS, EVENTS, LEVELS
 
@@ -26,6 +27,15 @@ def test_iso_forms_offsets_and_bad_timestamps(spark):
     assert got == [TS(2023, 1, 1, 23, 30)] * 3 + [None] * 5 + [TS(2022, 3, 13, 2, 30)]
 
 
+def test_times_are_read_with_one_match(spark):
+    texts = ["2023-01-01T23:30:00.9876543-06:00", "2023-01-01 23:30:00.", "2023-01-01 23:30:00.5\n", "2023-01-01 24:30:00", "2023-01-01 23:30:00"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [tuple(r) for r in df.select(iso_wall_clock("t"), iso_whole_seconds("t")).collect()]
+    whole = TS(2023, 1, 1, 23, 30)
+    assert got == [(TS(2023, 1, 1, 23, 30, 0, 987654), whole), (None, None), (None, None), (None, None), (whole, whole)]
+    assert "regexp_extract" not in str(iso_whole_seconds("t"))
+
+
 def test_invalid_last_line_removes_the_key(spark):
     # a valid line, then a later line with the same id and a bad amount
     lines = deposit_lines(spark, [
