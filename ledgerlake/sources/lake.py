@@ -25,6 +25,8 @@ RAW, QUARANTINE, TRUSTED, CURATED, REJECTED = "raw", "quarantine", "trusted", "c
 #: Tables taken over from an earlier system, as they came.
 HISTORY = "history"
 ALL_DAYS = "all"
+#: Stored lines are mostly distinct ids and times, which zstd writes in clearly fewer bytes than Spark's default.
+COMPRESSION = "zstd"
 
 
 def _day_text(d) -> str:
@@ -196,7 +198,7 @@ class Lake:
         self.spark.conf.set(least, "16k")
         try:
             (df.hint("rebalance", day_col).write.mode("errorifexists")
-             .partitionBy(day_col).parquet(staging))
+             .partitionBy(day_col).parquet(staging, compression=COMPRESSION))
         finally:
             self.spark.conf.set(least, usual)
         if nulls_to is not None:
@@ -230,7 +232,7 @@ class Lake:
         self.finish_swaps()
         target = self.path(layer, table)
         staging = self._scratch()
-        df.write.mode("errorifexists").parquet(staging)
+        df.write.mode("errorifexists").parquet(staging, compression=COMPRESSION)
         self._swap(staging, [(staging, target)])
         self._committed(layer, table)
 
@@ -238,7 +240,7 @@ class Lake:
         w = df.write.mode("append")
         if partition_by:
             w = w.partitionBy(partition_by)
-        w.parquet(self.path(layer, table))
+        w.parquet(self.path(layer, table), compression=COMPRESSION)
         self._committed(layer, table)
 
     # -- reads -------------------------------------------------------------

@@ -4,6 +4,7 @@ import datetime as dt
 import os
 import uuid
 
+import pyarrow.parquet as pq
 import pytest
 
 from ledgerlake.plans import jobs, reports
@@ -37,6 +38,17 @@ def test_replace_days_deletes_emptied_day_and_keeps_others(spark):
     assert lk.days(CURATED, "s", "date") == ["2023-01-01", "2023-01-03"]
 
 
+def test_tables_are_stored_with_zstd(spark):
+    lk = lake(spark)
+    rows = snap(spark, [("a", "2023-01-01")]).coalesce(1)
+    lk.replace_days(rows, CURATED, "days", "date")
+    lk.replace_table(rows, CURATED, "whole")
+    lk.append(rows, CURATED, "more")
+    for table in "days", "whole", "more":
+        files = [f.removeprefix("file://") for f in spark.read.parquet(lk.path(CURATED, table)).inputFiles()]
+        assert {pq.read_metadata(f).row_group(0).column(0).compression for f in files} == {"ZSTD"}
+
+
 def test_absent_table_reads_as_empty_typed(spark):
     df = lake(spark).read(CURATED, "missing", SNAPSHOT_SCHEMA, "date", "2023-01-01", "2023-01-02")
     assert df.count() == 0 and df.schema == SNAPSHOT_SCHEMA
