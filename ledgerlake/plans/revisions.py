@@ -151,17 +151,19 @@ def accept_formats(lake: Lake, formats: Iterable[str] = (DAY_FIRST,)) -> dict[st
         aside = jobs.at_event_days(lake, jobs.read_quarantine(lake, spec), spec)
         days = _days(aside)
         if days:
+            stopped = lake.note(f"recovery/{spec.landing}") == ["begun"]
+            lake.set_note(f"recovery/{spec.landing}", ["begun"])
             lake.mark_days(spec.landing, days)
-            # A run that stopped before it emptied the quarantine has put these lines there already.
-            line = [*spec.names, "landed_at", jobs.LINE_ID]
-            stored = jobs.read_raw(lake, spec, days=days)
-            same = F.lit(True)
-            for c in line:
-                same &= F.col(f"s.{c}").eqNullSafe(F.col(f"a.{c}"))
-            new = aside.where("batch_date is not null")
-            stored = stored.alias("s").join(new.alias("a"), same, "left_anti")
+            stored, new = jobs.read_raw(lake, spec, days=days), aside.where("batch_date is not null")
+            if stopped:
+                # That run may have put these lines there already. Otherwise no stored line needs a comparison.
+                same = F.lit(True)
+                for c in (*spec.names, "landed_at", jobs.LINE_ID):
+                    same &= F.col(f"s.{c}").eqNullSafe(F.col(f"a.{c}"))
+                stored = stored.alias("s").join(new.alias("a"), same, "left_anti")
             lake.replace_days(stored.unionByName(new), RAW, spec.landing, "batch_date", days)
             lake.replace_table(aside.where("batch_date is null").drop("batch_date"), QUARANTINE, spec.landing)
+            lake.set_note(f"recovery/{spec.landing}", ["done"])
     return bring_up_to_date(lake)
 
 

@@ -109,6 +109,31 @@ def test_a_changed_lake_equals_a_fresh_one(spark):
     assert not any(revisions.erase_unlisted(lake, users).values())
 
 
+def test_recovered_lines_are_compared_with_stored_ones_only_after_a_stop(spark, monkeypatch, capsys):
+    given = feeds(spark, made_up_lines(2))
+    lake, whole = loaded(spark, given), loaded(spark, given, [revisions.DAY_FIRST])
+    compared, replace_days = [], Lake.replace_days
+
+    def watched(self, df, layer, table, *args, **kwargs):
+        if layer == RAW:
+            df.explain()
+            compared.append((table, "LeftAnti" in capsys.readouterr().out))
+        return replace_days(self, df, layer, table, *args, **kwargs)
+    monkeypatch.setattr(Lake, "replace_days", watched)
+
+    def stop(layer, table):  # the lines are in, but still in the quarantine too
+        if (layer, table) == (RAW, "deposit_feed"):
+            raise InterruptedError
+    lake.after_write.append(stop)
+    with pytest.raises(InterruptedError):
+        revisions.accept_formats(lake)
+    lake.after_write.clear()
+    revisions.accept_formats(lake)
+    assert compared == [("login_feed", False), ("deposit_feed", False), ("deposit_feed", True),
+                        ("withdrawal_feed", False), ("level_feed", False)]
+    assert curated(lake) == curated(whole)
+
+
 def test_files_of_a_dump_are_read_in_order_of_name(spark):
     folder = jobs.work_root(spark, "dump")
     lines = made_up_lines(4)["deposit_feed"]
