@@ -32,6 +32,10 @@ from ledgerlake.sources.feeds import LINE_ID
 from ledgerlake.specs import TableSpec
 
 FULL_TS = "_ts_full"
+#: Mark of a stored line that a later one of its day and key replaces.
+SUPERSEDED = "_superseded"
+#: Lines of one day are dealt to further tasks, and files, beyond this number.
+LINES_PER_TASK = 500_000
 
 REASON_BAD_TIMESTAMP = "bad_timestamp"
 REASON_SUPERSEDED = "superseded"
@@ -66,6 +70,27 @@ def keep_last(lines: DataFrame, keys: list[str]) -> DataFrame:
     return lines.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
+def mark_superseded(lines: DataFrame, spec: TableSpec, sizes: DataFrame | None = None) -> DataFrame:
+    """Dated lines with a mark on all but the last of each day and key, in one shuffle by day.
+
+    The result can be stored by day as it is, and cleaned later without another shuffle. Lines of a large
+    day are dealt by key to several tasks; ``sizes`` may name a table with at least as many lines of each
+    day that is cheaper to count. All lines of one day and key meet in one task.
+    """
+    parts = (lines if sizes is None else sizes).groupBy(F.col("batch_date").alias("_day")).agg(
+        F.ceil(F.count(F.lit(1)) / F.lit(LINES_PER_TASK)).alias("_parts"))
+    keys = dedup_keys(spec)[1:]
+    if FULL_TS in keys:
+        lines = lines.withColumn(FULL_TS, iso_wall_clock(spec.time_col))
+    # Lines without a day are only stored, so any even share of them will do.
+    share = F.when(F.col("batch_date").isNull(), F.xxhash64(LINE_ID)).otherwise(F.xxhash64(*keys))
+    dealt = (lines.join(F.broadcast(parts), F.col("batch_date").eqNullSafe(F.col("_day")))  # a row for each day
+             .withColumn("_part", F.pmod(share, F.col("_parts"))).drop("_day", "_parts")
+             .repartition("batch_date", "_part"))
+    w = Window.partitionBy("batch_date", "_part", *keys).orderBy(F.col("landed_at").desc(), F.col(LINE_ID).desc())
+    return dealt.withColumn(SUPERSEDED, F.row_number().over(w) > 1).drop("_part", FULL_TS)
+
+
 def dedup_keep_last(lines: DataFrame, spec: TableSpec) -> DataFrame:
     """Lines with an ISO event time, reduced to the last landed one per day and key.
 
@@ -134,9 +159,14 @@ def normalize_timestamps(lines: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def winners(lines: DataFrame, spec: TableSpec) -> DataFrame:
-    """The kept line of every (day, key), still text, with its key and type verdicts."""
-    parsed = with_event_day(lines, spec).where(F.col("batch_date").isNotNull())
-    return (keep_last(parsed, dedup_keys(spec))
+    """The kept line of every (day, key), still text, with its key and type verdicts.
+
+    Lines that carry the mark of ``mark_superseded`` are not compared again."""
+    if SUPERSEDED in lines.columns:
+        kept = lines.where(~F.col(SUPERSEDED))
+    else:
+        kept = keep_last(with_event_day(lines, spec).where(F.col("batch_date").isNotNull()), dedup_keys(spec))
+    return (kept
             .withColumn("_keys_ok", keys_present(spec))
             .withColumn("_types_ok", types_valid(spec)))
 

@@ -40,10 +40,10 @@ def work_root(spark: SparkSession, name: str = "lake") -> str:
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
-def _raw_schema(spec) -> T.StructType:
-    s = spec.raw_schema
-    return T.StructType(list(s.fields) + [T.StructField(LINE_ID, T.LongType()),
-                                          T.StructField("batch_date", T.DateType())])
+def _raw_schema(spec, marked: bool = False) -> T.StructType:
+    marks = [T.StructField(cleaning.SUPERSEDED, T.BooleanType())] if marked else []
+    return T.StructType([*spec.raw_schema.fields, T.StructField(LINE_ID, T.LongType()), *marks,
+                         T.StructField("batch_date", T.DateType())])
 
 
 def _selected_days(start, end, days) -> list[str] | None:
@@ -86,20 +86,31 @@ def ingest(lake: Lake, feeds: dict[str, DataFrame], specs=TIMESTAMPED_FEEDS,
         if days is not None:
             selected = _selected_days(None, None, days)
             lake.mark_days(spec.landing, selected)
-            lake.replace_days(dated, RAW, spec.landing, "batch_date", selected)
+            write_raw(lake, spec, dated, selected)
             continue
         if lake.exists(lake.path(RAW, spec.landing)):
             _refresh_raw(lake, spec, dated)
             continue
         lake.mark_days(spec.landing, None)
         # One pass: dated lines become raw day partitions, the rest the quarantine table.
-        lake.replace_days(dated, RAW, spec.landing, "batch_date", complete=True,
-                          nulls_to=(QUARANTINE, spec.landing))
+        write_raw(lake, spec, dated, complete=True, nulls_to=(QUARANTINE, spec.landing))
     if USERS.landing in feeds:
         lake.replace_table(feeds[USERS.landing].select("user_id"), RAW, USERS.landing)
     return ingest_report(lake, specs)
 
 
+def write_raw(lake: Lake, spec, dated: DataFrame, days: Iterable | None = None, sizes: DataFrame | None = None,
+              **options) -> None:
+    """Replace raw days by dated lines. They are stored with the mark that tells cleaning which are the last."""
+    if not lake.exists(lake.path(RAW, spec.landing)):
+        # Raw tables without this note hold days that were stored before lines carried marks.
+        lake.set_note(f"marked/{spec.landing}", ["all"])
+    if days is not None:
+        dated = dated.where(day_condition("batch_date", days=days))
+    lake.replace_days(cleaning.mark_superseded(dated, spec, sizes), RAW, spec.landing, "batch_date", days,
+                      by_day=True, **options)
+
+
 def at_event_days(lake: Lake, lines: DataFrame, spec) -> DataFrame:
     """Lines with their event day, null if unreadable.
 
@@ -125,7 +136,7 @@ def _refresh_raw(lake: Lake, spec, dated: DataFrame) -> None:
     days = sorted(d.isoformat() for d in changed if d is not None)
     if days:
         lake.mark_days(spec.landing, days)
-        lake.replace_days(dated, RAW, spec.landing, "batch_date", days)
+        write_raw(lake, spec, dated, days)
 
 
 def read_quarantine(lake: Lake, spec) -> DataFrame:
@@ -148,8 +159,8 @@ def ingest_report(lake: Lake, specs=TIMESTAMPED_FEEDS) -> DataFrame:
     return out
 
 
-def read_raw(lake: Lake, spec, start=None, end=None, days: Iterable | None = None) -> DataFrame:
-    df = lake.read(RAW, spec.landing, _raw_schema(spec), "batch_date", start, end)
+def read_raw(lake: Lake, spec, start=None, end=None, days: Iterable | None = None, marked: bool = False) -> DataFrame:
+    df = lake.read(RAW, spec.landing, _raw_schema(spec, marked), "batch_date", start, end)
     return df.where(day_condition("batch_date", days=days)) if days is not None else df
 
 
@@ -173,8 +184,9 @@ def clean(lake: Lake, start=None, end=None, days: Iterable | None = None,
         if wanted is not None:
             raw_days = sorted(set(raw_days) & set(wanted))
         target = open_days(lake, wanted if (authoritative and wanted is not None) else raw_days)
-        lines = read_raw(lake, spec, start, end, days)
-        lake.replace_days(cleaning.clean_feed(lines, spec), TRUSTED, spec.name, "batch_date", target)
+        marked = bool(lake.note(f"marked/{spec.landing}"))
+        lines = read_raw(lake, spec, start, end, days, marked)
+        lake.replace_days(cleaning.clean_feed(lines, spec), TRUSTED, spec.name, "batch_date", target, by_day=marked)
         lake.unmark_days(spec.landing, wanted)
         reports.append(cleaning.cleaning_report(lines, spec, spec.landing))
     if lake.exists(lake.path(RAW, USERS.landing)):

@@ -134,7 +134,7 @@ def _add_lines(lake: Lake, spec: TableSpec, lines: DataFrame, since: str) -> Non
     if days:
         lake.mark_days(spec.landing, days)
         stored = _landed(jobs.read_raw(lake, spec, days=days), None, since)
-        lake.replace_days(stored.unionByName(lines), RAW, spec.landing, "batch_date", days)
+        jobs.write_raw(lake, spec, stored.unionByName(lines), days)
     aside = lines.where("batch_date is null").drop("batch_date")
     lake.replace_table(_landed(jobs.read_quarantine(lake, spec), None, since).unionByName(aside), QUARANTINE, spec.landing)
 
@@ -161,7 +161,7 @@ def accept_formats(lake: Lake, formats: Iterable[str] = (DAY_FIRST,)) -> dict[st
                 for c in (*spec.names, "landed_at", jobs.LINE_ID):
                     same &= F.col(f"s.{c}").eqNullSafe(F.col(f"a.{c}"))
                 stored = stored.alias("s").join(new.alias("a"), same, "left_anti")
-            lake.replace_days(stored.unionByName(new), RAW, spec.landing, "batch_date", days)
+            jobs.write_raw(lake, spec, stored.unionByName(new), days)
             lake.replace_table(aside.where("batch_date is null").drop("batch_date"), QUARANTINE, spec.landing)
             lake.set_note(f"recovery/{spec.landing}", ["done"])
     return bring_up_to_date(lake)
@@ -191,7 +191,8 @@ def erase_unlisted(lake: Lake, user_list: DataFrame) -> dict[str, list[str]]:
         days = _days(gone(raw))
         if days:
             lake.mark_days(spec.landing, days)
-            lake.replace_days(stays(jobs.read_raw(lake, spec, days=days)), RAW, spec.landing, "batch_date", days)
+            raw = jobs.read_raw(lake, spec, days=days)
+            jobs.write_raw(lake, spec, stays(raw), days, sizes=raw)
         lake.replace_table(stays(aside), QUARANTINE, spec.landing)
     return bring_up_to_date(lake)
 

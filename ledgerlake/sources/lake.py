@@ -174,13 +174,14 @@ class Lake:
     # -- writes ------------------------------------------------------------
     def replace_days(self, df: DataFrame, layer: str, table: str, day_col: str,
                      days: Iterable | None = None, complete: bool = False,
-                     nulls_to: tuple[str, str] | None = None) -> list[str]:
+                     nulls_to: tuple[str, str] | None = None, by_day: bool = False) -> list[str]:
         """Make each day in ``days`` hold exactly ``df``'s rows for that day.
 
         ``days`` defaults to the days present in ``df``; with ``complete`` the table
         becomes exactly ``df`` (stored days absent from ``df`` are deleted). A listed
         day without rows in ``df`` is deleted. Days not listed keep their files
-        untouched. Returns the replaced days.
+        untouched. With ``by_day`` each day's rows are in few tasks already, and are
+        written without a shuffle. Returns the replaced days.
         """
         self.finish_swaps()
         target = self.path(layer, table)
@@ -197,7 +198,7 @@ class Lake:
         usual = self.spark.conf.get(least)
         self.spark.conf.set(least, "16k")
         try:
-            (df.hint("rebalance", day_col).write.mode("errorifexists")
+            ((df if by_day else df.hint("rebalance", day_col)).write.mode("errorifexists")
              .partitionBy(day_col).parquet(staging, compression=COMPRESSION))
         finally:
             self.spark.conf.set(least, usual)

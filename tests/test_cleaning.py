@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from ledgerlake.functions import iso_wall_clock, iso_whole_seconds
+from ledgerlake.functions import event_day, iso_wall_clock, iso_whole_seconds
 from ledgerlake.operators import cleaning
 from ledgerlake.specs import DEPOSITS, EVENTS, LEVELS
 
@@ -165,3 +165,26 @@ def test_settlement_latency_against_brute_force(spark):
         expected.setdefault(key, []).append((t - pend[i]).total_seconds())
     expected = {k: (len(v), sum(v) / len(v), max(v)) for k, v in expected.items()}
     assert got == expected
+
+
+def test_stored_marks_name_the_lines_that_keep_last_drops(spark, monkeypatch):
+    # Made-up lines: copies, equal landing times, missing keys, an unreadable time; days dealt to several tasks.
+    monkeypatch.setattr(cleaning, "LINES_PER_TASK", 3)
+    rows = [(None if i % 11 == 0 else str(i % 7), "soon" if i == 5 else f"2031-01-0{1 + i % 2} 08:00:0{i % 3}", "u", str(i), "usd",
+             "completed", TS(2031, 1, 9, 0, i % 4)) for i in range(40)]
+    lines = spark.createDataFrame(rows, DEPOSITS.raw_schema).withColumn("_line", F.monotonically_increasing_id()).cache()
+    marked = cleaning.mark_superseded(lines.withColumn("batch_date", event_day("event_timestamp")), DEPOSITS)
+    assert marked.count() == 40
+    kept = lambda df: sorted(map(tuple, cleaning.clean_feed(df, DEPOSITS).collect()))
+    assert kept(marked.where("batch_date is not null")) == kept(lines)
+
+
+def test_lines_are_shuffled_once_on_their_way_to_the_trusted_layer(spark, capsys):
+    lines = deposit_lines(spark, [("1", "2031-01-01 08:00:00", "u", "1", "usd", "completed", None)]).withColumn("_line", F.lit(1))
+    lines = lines.withColumn("batch_date", event_day("event_timestamp"))
+    cleaning.mark_superseded(lines, DEPOSITS).explain()
+    plan = capsys.readouterr().out
+    # One exchange deals the lines; the other one counts those of each day.
+    assert plan.count("REPARTITION_BY_COL") == 1 and plan.count("Exchange hashpartitioning") == 2
+    cleaning.clean_feed(lines.withColumn(cleaning.SUPERSEDED, F.col("id") == "2"), DEPOSITS).explain()
+    assert "Exchange" not in capsys.readouterr().out
