@@ -88,12 +88,12 @@ class Upkeep:
             self.lake.replace_table(stored.select("user_id").unionByName(good.select("user_id")).distinct(),
                                     STATE, touched_name)
         both = stored.unionByName(good.select(*_state_schema(spec).fieldNames()))
-        latest = cleaning.keep_last(cleaning.with_event_day(both, spec), cleaning.dedup_keys(spec))
+        latest = cleaning.mark_superseded(both, spec).where(~F.col(cleaning.SUPERSEDED))
         self.lake.replace_days(latest.select(*_state_schema(spec).fieldNames()), STATE, name,
-                               "batch_date", days)
+                               "batch_date", days, by_day=True)
         fresh = self.lake.read(STATE, name, _state_schema(spec), "batch_date").where(
-            day_condition("batch_date", days=days))
-        self.lake.replace_days(cleaning.clean_feed(fresh, spec), TRUSTED, spec.name, "batch_date", days)
+            day_condition("batch_date", days=days)).withColumn(cleaning.SUPERSEDED, F.lit(False))
+        self.lake.replace_days(cleaning.clean_feed(fresh, spec), TRUSTED, spec.name, "batch_date", days, by_day=True)
         accounts = T.StructType([T.StructField("user_id", T.StringType())])
         return days, self.lake.read(STATE, touched_name, accounts)
 
