@@ -11,6 +11,7 @@ transaction's last row goes, the row that it had replaced on an earlier day coun
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +25,8 @@ from ledgerlake.specs import CURATED as CURATED_TABLES
 from ledgerlake.specs import DEPOSITS, EVENTS, LEVELS, TIMESTAMPED_FEEDS, USERS, WITHDRAWALS, TableSpec
 
 DAY_FIRST = "DD/MM/YYYY hh:mm"
+#: Tables by day that name accounts.
+CLOSED_WITH_ACCOUNTS = ("deposit", "withdrawal", "user_level", "user_daily_snapshot")
 
 
 def _days(df: DataFrame) -> list[str]:
@@ -83,6 +86,11 @@ def revise_curated(lake: Lake, changed: dict[str, list[str]]) -> None:
 def revise_fact(lake: Lake, name: str, spec: TableSpec, days: list[str]) -> None:
     """Choose again the row of every transaction that has, or had, one on the changed days."""
     trusted, stored = jobs.read_trusted(lake, spec), jobs.read_curated(lake, name)
+    if {*lake.days(TRUSTED, spec.name, "batch_date"), *lake.days(CURATED, name, "batch_date")} <= set(days):
+        # Every transaction has a row on a changed day, so there are none to set apart.
+        known = trusted.select(*stored.columns).unionByName(jobs.read_history(lake, name))
+        lake.replace_days(merges.latest_per_id(known), CURATED, name, "batch_date", complete=True)
+        return
     ids = (trusted.where(day_condition("batch_date", days=days)).select("id")
            .union(stored.where(day_condition("batch_date", days=days)).select("id")).distinct())
     known = trusted.select(*stored.columns).unionByName(jobs.read_history(lake, name))
@@ -179,10 +187,26 @@ def erase_unlisted(lake: Lake, user_list: DataFrame) -> dict[str, list[str]]:
         raise ValueError("the user list is empty: nothing was erased")
     lake.replace_table(user_list.select("user_id"), RAW, USERS.landing)
     lake.replace_table(listed, TRUSTED, USERS.name)
-    listed = jobs.read_trusted(lake, USERS)
-    stays = lambda df: (df.where(~F.coalesce(has_text("user_id"), F.lit(False)))
-                        .unionByName(df.where(has_text("user_id")).join(listed, "user_id", "left_semi").select(df.columns)))
-    gone = lambda df: df.where(has_text("user_id")).join(listed, "user_id", "left_anti")
+    with lake.kept_aside(_unlisted(lake)) as unlisted:
+        _erase_lines(lake, unlisted)
+    return bring_up_to_date(lake)
+
+
+def _unlisted(lake: Lake) -> DataFrame:
+    """The accounts that any layer holds but the user list does not."""
+    tables = [read(lake, spec) for spec in TIMESTAMPED_FEEDS for read in (jobs.read_raw, jobs.read_quarantine)]
+    tables.append(jobs.read_curated(lake, "dim_user"))
+    if jobs.first_open_day(lake):
+        tables += [jobs.read_history(lake, name) for name in jobs.WITH_HISTORY]
+        tables += [jobs.read_curated(lake, name) for name in CLOSED_WITH_ACCOUNTS]
+    accounts = reduce(DataFrame.union, [t.select("user_id") for t in tables])
+    return accounts.where(has_text("user_id")).distinct().join(jobs.read_trusted(lake, USERS), "user_id", "left_anti")
+
+
+def _erase_lines(lake: Lake, unlisted: DataFrame) -> None:
+    # They are far fewer than the listed accounts, and mostly few enough to leave the lines where they are.
+    stays = lambda df: df.join(unlisted, "user_id", "left_anti").select(df.columns)
+    gone = lambda df: df.join(unlisted, "user_id", "left_semi")
     if jobs.first_open_day(lake):
         _erase_from_closed_days(lake, stays, gone)
     lake.replace_table(stays(jobs.read_curated(lake, "dim_user")), CURATED, "dim_user")
@@ -194,7 +218,6 @@ def erase_unlisted(lake: Lake, user_list: DataFrame) -> dict[str, list[str]]:
             raw = jobs.read_raw(lake, spec, days=days)
             jobs.write_raw(lake, spec, stays(raw), days, sizes=raw)
         lake.replace_table(stays(aside), QUARANTINE, spec.landing)
-    return bring_up_to_date(lake)
 
 
 def _erase_from_closed_days(lake: Lake, stays: Callable[[DataFrame], DataFrame], gone: Callable[[DataFrame], DataFrame]) -> None:
@@ -204,7 +227,7 @@ def _erase_from_closed_days(lake: Lake, stays: Callable[[DataFrame], DataFrame],
     to count them again."""
     for name in jobs.WITH_HISTORY:
         lake.replace_table(stays(jobs.read_history(lake, name)), HISTORY, name)
-    for name in ("deposit", "withdrawal", "user_level", "user_daily_snapshot"):
+    for name in CLOSED_WITH_ACCOUNTS:
         day = CURATED_TABLES[name][1]
         closed = jobs.read_curated(lake, name).where(F.col(day) < F.lit(jobs.first_open_day(lake)).cast("date"))
         days = _days(gone(closed).select(F.col(day).alias("batch_date")))

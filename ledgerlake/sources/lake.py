@@ -15,7 +15,8 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -244,6 +245,18 @@ class Lake:
         w.parquet(self.path(layer, table), compression=COMPRESSION)
         self._committed(layer, table)
 
+    @contextmanager
+    def kept_aside(self, df: DataFrame) -> Iterator[DataFrame]:
+        """Rows written once for several uses, whatever then happens to the tables they came from.
+
+        Their size is known, so that joins with few of them need no shuffle. The file goes at the end."""
+        path = self._scratch()
+        df.write.parquet(path, compression=COMPRESSION)
+        try:
+            yield self.spark.read.schema(df.schema).parquet(path)
+        finally:
+            self._delete(path)
+
     # -- reads -------------------------------------------------------------
     def read(self, layer: str, table: str, schema: T.StructType, day_col: str | None = None,
              start=None, end=None) -> DataFrame:
@@ -254,7 +267,8 @@ class Lake:
         self.finish_swaps()
         target = self.path(layer, table)
         if not self.exists(target):
-            return self.spark.createDataFrame([], schema)
+            # The limit tells the optimizer that there are no rows, so joins and unions with them cost nothing.
+            return self.spark.createDataFrame([], schema).limit(0)
         df = self.spark.read.schema(schema).parquet(target)
         if day_col is not None and start is not None:
             df = df.where(F.col(day_col) >= F.lit(_day_text(start)).cast("date"))
