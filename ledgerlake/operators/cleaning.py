@@ -10,6 +10,7 @@ aside before step 1.
 Everything is built-in Spark expressions. The keep-last step is a ``row_number() = 1``
 filter, which Spark plans as a partial top-1 before the shuffle, so a key (or a run
 of exact copies) holding a large share of the lines still sends one row per map task.
+Lines stored in a lake were compared once by ``mark_superseded`` and are not shuffled again.
 """
 
 from __future__ import annotations
