@@ -30,6 +30,8 @@ CURATED_ORDER = ("dim_user", "deposit", "withdrawal", "user_level", "dim_user_ju
 #: Note of a lake whose earlier days were taken over, and the tables kept as they came.
 FIRST_OPEN_DAY = "first_open_day"
 WITH_HISTORY = ("dim_user", "deposit", "withdrawal")
+#: Up to so many ids are sent to every task, rather than all rows to the tasks of their ids.
+FEW_IDS = 1_000_000
 
 
 def work_root(spark: SparkSession, name: str = "lake") -> str:
@@ -275,6 +277,10 @@ def merge_fact_by_id(lake: Lake, name: str, increment: DataFrame, sel: list[str]
     row dated after the incoming one stays, so loading an old day again does not take a settled
     transaction back to pending.
     """
+    if set(lake.days(CURATED, name, "batch_date")) <= set(sel):
+        # All stored rows are replaced, so only the incoming ones compete.
+        store_latest(lake, name, increment, sel)
+        return
     target = read_curated(lake, name)
     if keep_later:
         later = (target.where(~day_condition("batch_date", days=sel))
@@ -288,6 +294,28 @@ def merge_fact_by_id(lake: Lake, name: str, increment: DataFrame, sel: list[str]
     lake.replace_days(merged, CURATED, name, "batch_date", touched)
 
 
+def store_latest(lake: Lake, name: str, rows: DataFrame, days: list[str]) -> None:
+    """Make the given days of a fact hold, for each id, the row of its latest day.
+
+    Most ids have one row, and most others one on each of two days. They are told apart by ids and days
+    alone. Unless many ids have several rows, the rest was read day by day and is written without a shuffle.
+    """
+    last, n = F.max("batch_date").alias("_last"), F.count(F.lit(1))
+    repeated = (rows.groupBy("id").agg(last, ((n == 2) & (F.min("batch_date") < F.max("batch_date"))).alias("_two_days"), n.alias("_n"))
+                .where("_n > 1").drop("_n"))
+    with lake.kept_aside(repeated) as ids:
+        few = ids.count() <= FEW_IDS
+        if few:
+            ids = F.broadcast(ids)
+            same = rows["id"].eqNullSafe(ids["id"])
+            rest = merges.latest_per_id(rows.join(ids, same & ~ids["_two_days"], "left_semi"))
+            rows = (rows.join(ids, same & (~ids["_two_days"] | (rows["batch_date"] < ids["_last"])), "left_anti")
+                    .unionByName(rest.hint("rebalance", "batch_date")))
+        else:
+            rows = merges.latest_per_id(rows)
+        lake.replace_days(rows, CURATED, name, "batch_date", days, by_day=few)
+
+
 def run_etl_range(lake: Lake, feeds: dict[str, DataFrame], start=None, end=None) -> DataFrame:
     """Landing feeds to the curated star schema; days in [start, end] are loaded, or all days."""
     ingest(lake, feeds)

@@ -10,7 +10,7 @@ import pytest
 from ledgerlake.plans import jobs, reports
 from ledgerlake.sources.csv_export import read_csv_text, write_csv
 from ledgerlake.sources.lake import CURATED, Lake
-from ledgerlake.specs import DEPOSITS, DIM_USER_SCHEMA, SNAPSHOT_SCHEMA, WITHDRAWALS
+from ledgerlake.specs import DEPOSITS, DIM_USER_SCHEMA, FACT_DEPOSIT_SCHEMA, SNAPSHOT_SCHEMA, WITHDRAWALS
 
 D, TS = dt.date, dt.datetime
 
@@ -210,3 +210,21 @@ def test_a_second_run_rewrites_only_days_with_other_lines(spark):
         assert {d for d in new if new[d] != old.get(d)} == {"2031-01-02", "2031-01-04"}
     assert trusted(lk) == [(1, 5.0), (2, 8.0), (3, 7.0), (4, 9.0)]
     assert lk.marked_days("deposit_feed") == set()
+
+
+@pytest.mark.parametrize("few", [True, False])
+def test_first_load_of_a_fact_leaves_rows_of_their_days_in_place(spark, monkeypatch, few):
+    lk, stored = lake(spark), []
+    replace_days = lk.replace_days
+    monkeypatch.setattr(lk, "replace_days", lambda *a, by_day=False, **k: (stored.append(by_day), replace_days(*a, by_day=by_day, **k)))
+    if not few:
+        monkeypatch.setattr(jobs, "FEW_IDS", 0)
+    # Ids with one row, with rows on two and three days, and with two equal rows on the last day.
+    days_of = {1: [1], 2: [1, 2], 3: [3, 1, 2], 4: [2, 2], 5: [1, 3, 3], 6: [3]}
+    rows = [(D(2023, 1, d), i, TS(2023, 1, d), "a", float(d), "usd", "pending") for i, days in days_of.items() for d in days]
+    sel = ["2023-01-01", "2023-01-02", "2023-01-03"]
+    for _ in range(2):  # loading all days again changes nothing
+        jobs.merge_fact_by_id(lk, "deposit", spark.createDataFrame(rows, FACT_DEPOSIT_SCHEMA), sel, keep_later=True)
+        got = sorted((r.id, r.batch_date.day, r.amount) for r in jobs.read_curated(lk, "deposit").collect())
+        assert got == [(i, max(days), float(max(days))) for i, days in days_of.items()]
+    assert stored == [few, few]
