@@ -71,6 +71,19 @@ def keep_last(lines: DataFrame, keys: list[str]) -> DataFrame:
     return lines.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
+def deal_by_day(rows: DataFrame, day: str, share: Column, sizes: DataFrame | None = None) -> DataFrame:
+    """Bring the rows of each day to one task, those of a large day to several by ``share``, a hash of their key.
+
+    The column ``_part`` numbers the tasks of a day. ``sizes`` may name a table with at least as many rows of
+    each day that is cheaper to count.
+    """
+    parts = (rows if sizes is None else sizes).groupBy(F.col(day).alias("_day")).agg(
+        F.ceil(F.count(F.lit(1)) / F.lit(LINES_PER_TASK)).alias("_parts"))
+    return (rows.join(F.broadcast(parts), F.col(day).eqNullSafe(F.col("_day")))  # a row for each day
+            .withColumn("_part", F.pmod(share, F.col("_parts"))).drop("_day", "_parts")
+            .repartition(day, "_part"))
+
+
 def mark_superseded(lines: DataFrame, spec: TableSpec, sizes: DataFrame | None = None) -> DataFrame:
     """Dated lines with a mark on all but the last of each day and key, in one shuffle by day.
 
@@ -78,16 +91,12 @@ def mark_superseded(lines: DataFrame, spec: TableSpec, sizes: DataFrame | None =
     day are dealt by key to several tasks; ``sizes`` may name a table with at least as many lines of each
     day that is cheaper to count. All lines of one day and key meet in one task.
     """
-    parts = (lines if sizes is None else sizes).groupBy(F.col("batch_date").alias("_day")).agg(
-        F.ceil(F.count(F.lit(1)) / F.lit(LINES_PER_TASK)).alias("_parts"))
     keys = dedup_keys(spec)[1:]
     if FULL_TS in keys:
         lines = lines.withColumn(FULL_TS, iso_wall_clock(spec.time_col))
     # Lines without a day are only stored, so any even share of them will do.
     share = F.when(F.col("batch_date").isNull(), F.xxhash64(LINE_ID)).otherwise(F.xxhash64(*keys))
-    dealt = (lines.join(F.broadcast(parts), F.col("batch_date").eqNullSafe(F.col("_day")))  # a row for each day
-             .withColumn("_part", F.pmod(share, F.col("_parts"))).drop("_day", "_parts")
-             .repartition("batch_date", "_part"))
+    dealt = deal_by_day(lines, "batch_date", share, sizes)
     w = Window.partitionBy("batch_date", "_part", *keys).orderBy(F.col("landed_at").desc(), F.col(LINE_ID).desc())
     return dealt.withColumn(SUPERSEDED, F.row_number().over(w) > 1).drop("_part", FULL_TS)
 

@@ -19,10 +19,11 @@ from ledgerlake.specs import (
     LEVELS,
     PLAIN_LOGIN_EVENT,
     SNAPSHOT_LOGIN_EVENTS,
+    SNAPSHOT_SCHEMA,
     WITHDRAWALS,
 )
 
-DEPOSIT, WITHDRAWAL = "deposit", "withdrawal"
+DEPOSIT, WITHDRAWAL, LOGIN = "deposit", "withdrawal", "login"
 
 
 def dim_user(users: DataFrame, events: DataFrame, start, end,
@@ -79,20 +80,39 @@ def user_daily_snapshot(users: DataFrame, deposits: DataFrame, withdrawals: Data
     snapshot's login event names, compared exactly.
     """
     cond = day_condition("batch_date", start, end, days)
-
-    def tag(df: DataFrame, d: int, w: int, lg: int) -> DataFrame:
-        return df.where(cond).select("user_id", F.col("batch_date").alias("date"),
-                                     F.lit(d).alias("d"), F.lit(w).alias("w"), F.lit(lg).alias("l"))
-
-    rows = (tag(deposits, 1, 0, 0)
-            .unionByName(tag(withdrawals, 0, 1, 0))
-            .unionByName(tag(events.where(F.col("event_name").isin(*SNAPSHOT_LOGIN_EVENTS)), 0, 0, 1)))
-    counts = rows.groupBy("user_id", "date").agg(
-        F.sum("d").cast("bigint").alias("qty_deposits"),
-        F.sum("w").cast("bigint").alias("qty_withdrawals"),
-        F.sum("l").cast("bigint").alias("qty_logins"))
-    return (counts.join(users, "user_id", "left_semi")
-            .withColumn("is_active", (F.col("qty_deposits") + F.col("qty_withdrawals")) > 0))
+    moves = account_moves(*(df.where(cond) for df in (deposits, withdrawals, events)))
+    return count_moves(moves).join(users, "user_id", "left_semi").select(*SNAPSHOT_SCHEMA.names)
+
+
+def account_moves(deposits: DataFrame, withdrawals: DataFrame, events: DataFrame) -> DataFrame:
+    """Account, day and kind of every deposit, withdrawal and login of the daily snapshot."""
+    kind = lambda df, name: df.select("user_id", F.col("batch_date").alias("date"), F.lit(name).alias("kind"))
+    return (kind(deposits, DEPOSIT).unionByName(kind(withdrawals, WITHDRAWAL))
+            .unionByName(kind(events.where(F.col("event_name").isin(*SNAPSHOT_LOGIN_EVENTS)), LOGIN)))
+
+
+def count_moves(moves: DataFrame, *dealt_by: str) -> DataFrame:
+    """Daily snapshot rows from ``account_moves``; no shuffle if these are dealt by day and ``dealt_by``."""
+    number = lambda name: F.count_if(F.col("kind") == name)
+    return (moves.groupBy("date", *dealt_by, "user_id")
+            .agg(number(DEPOSIT).alias("qty_deposits"), number(WITHDRAWAL).alias("qty_withdrawals"),
+                 number(LOGIN).alias("qty_logins"))
+            .withColumn("is_active", (F.col("qty_deposits") + F.col("qty_withdrawals")) > 0)
+            .select(*SNAPSHOT_SCHEMA.names))
+
+
+def accounts(users: DataFrame, events: DataFrame, *others: DataFrame) -> DataFrame:
+    """Every account once: whether it is listed, its latest plain login and its number of events.
+
+    ``others`` may name further accounts."""
+    login = F.when(F.col("event_name") == PLAIN_LOGIN_EVENT, F.col("event_timestamp"))
+    seen = events.select("user_id", login.alias("last_login"), F.lit(1).alias("_event"))
+    for df in others:
+        seen = seen.unionByName(df.select("user_id", F.lit(None).cast("timestamp_ntz").alias("last_login"), F.lit(0).alias("_event")))
+    seen = seen.groupBy("user_id").agg(F.max("last_login").alias("last_login"), F.sum("_event").alias("events"))
+    return (seen.join(users.select("user_id", F.lit(True).alias("listed")), "user_id", "full")
+            .select("user_id", F.coalesce("listed", F.lit(False)).alias("listed"), "last_login",
+                    F.coalesce("events", F.lit(0)).alias("events")))
 
 
 def level_intervals(fact_levels: DataFrame) -> DataFrame:

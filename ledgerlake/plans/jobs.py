@@ -250,8 +250,7 @@ def load(lake: Lake, start=None, end=None, days: Iterable | None = None,
     levels = read_trusted(lake, LEVELS, days=sel)
 
     if "dim_user" in tables:
-        inc = models.dim_user(users, events, None, None, days=sel)
-        lake.replace_table(merges.merge_dim_user(read_curated(lake, "dim_user"), inc), CURATED, "dim_user")
+        store_logins(lake, users, events, len(sel), read_curated(lake, "dim_user"))
     for name, inc in (("deposit", models.fact_deposit(deposits, days=sel)),
                       ("withdrawal", models.fact_withdrawal(withdrawals, days=sel))):
         if name in tables:
@@ -263,13 +262,48 @@ def load(lake: Lake, start=None, end=None, days: Iterable | None = None,
         lake.replace_table(models.dim_user_jurisdiction(read_curated(lake, "user_level")),
                            CURATED, "dim_user_jurisdiction")
     if "user_daily_snapshot" in tables:
-        snap = models.user_daily_snapshot(users, deposits, withdrawals, events, days=sel)
-        lake.replace_days(snap, CURATED, "user_daily_snapshot", "date", sel)
+        store_snapshot(lake, users, deposits, withdrawals, events, sel)
     if "daily_stats" in tables:
         rows = models.segment_rows(deposits, withdrawals, read_curated(lake, "user_level"), days=sel)
         lake.replace_days(models.daily_stats(rows), CURATED, "daily_stats", "date", sel)
 
 
+def store_logins(lake: Lake, users: DataFrame, events: DataFrame, n_days: int, stored: DataFrame) -> None:
+    """Merge each listed account's latest plain login in ``n_days`` days of events into the stored dimension.
+
+    The rows are those of ``models.dim_user``. Only an account without a plain login, but with at least as
+    many events as there are days, may have events on every day; so only the days of such accounts are counted.
+    """
+    accounts = models.accounts(users, events).where("listed")
+    with lake.kept_aside(accounts) as accounts:
+        busy = accounts.where(F.col("last_login").isNull() & (F.col("events") >= n_days)).select("user_id")
+        with lake.kept_aside(busy) as busy:
+            if not busy.isEmpty():
+                every_day = (events.join(busy, "user_id", "left_semi").groupBy("user_id")
+                             .agg(F.count_distinct("batch_date").alias("_days")).where(F.col("_days") >= n_days))
+                accounts = accounts.join(every_day, "user_id", "left_anti")
+            lake.replace_table(merges.merge_dim_user(stored, accounts), CURATED, "dim_user")
+
+
+def store_snapshot(lake: Lake, users: DataFrame, deposits: DataFrame, withdrawals: DataFrame, events: DataFrame,
+                   days: list[str]) -> None:
+    """Make the given days of the daily snapshot what the trusted rows of these days give.
+
+    Accounts that are not listed are mostly few. Then they are left out at once, and rows are shuffled only by day.
+    """
+    unlisted = models.accounts(users, events, deposits, withdrawals).where("not listed").select("user_id")
+    with lake.kept_aside(unlisted) as unlisted:
+        few = unlisted.count() <= FEW_IDS
+        if few:
+            moves = models.account_moves(deposits, withdrawals, events).where("user_id is not null")
+            listed = moves.join(F.broadcast(unlisted), "user_id", "left_anti")
+            dealt = cleaning.deal_by_day(listed, "date", F.xxhash64("user_id"), sizes=moves)
+            rows = models.count_moves(dealt, "_part")
+        else:
+            rows = models.user_daily_snapshot(users, deposits, withdrawals, events)
+        lake.replace_days(rows, CURATED, "user_daily_snapshot", "date", days, by_day=few)
+
+
 def merge_fact_by_id(lake: Lake, name: str, increment: DataFrame, sel: list[str], keep_later: bool = False) -> None:
     """Merge a transaction increment: rewrite the load days and every day holding one of its ids.
 

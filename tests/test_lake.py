@@ -7,10 +7,11 @@ import uuid
 import pyarrow.parquet as pq
 import pytest
 
+from ledgerlake.operators import cleaning, models
 from ledgerlake.plans import jobs, reports
 from ledgerlake.sources.csv_export import read_csv_text, write_csv
 from ledgerlake.sources.lake import CURATED, Lake
-from ledgerlake.specs import DEPOSITS, DIM_USER_SCHEMA, FACT_DEPOSIT_SCHEMA, SNAPSHOT_SCHEMA, WITHDRAWALS
+from ledgerlake.specs import DEPOSITS, DIM_USER_SCHEMA, EVENTS, FACT_DEPOSIT_SCHEMA, SNAPSHOT_SCHEMA, WITHDRAWALS
 
 D, TS = dt.date, dt.datetime
 
@@ -228,3 +229,35 @@ def test_first_load_of_a_fact_leaves_rows_of_their_days_in_place(spark, monkeypa
         got = sorted((r.id, r.batch_date.day, r.amount) for r in jobs.read_curated(lk, "deposit").collect())
         assert got == [(i, max(days), float(max(days))) for i, days in days_of.items()]
     assert stored == [few, few]
+
+
+@pytest.mark.parametrize("few", [True, False])
+def test_snapshot_is_stored_by_day_unless_many_accounts_are_unlisted(spark, monkeypatch, few):
+    lk, stored = lake(spark), []
+    replace_days = lk.replace_days
+    monkeypatch.setattr(lk, "replace_days", lambda *a, by_day=False, **k: (stored.append(by_day), replace_days(*a, by_day=by_day, **k)))
+    monkeypatch.setattr(cleaning, "LINES_PER_TASK", 2)
+    if not few:
+        monkeypatch.setattr(jobs, "FEW_IDS", 0)
+    users = spark.createDataFrame([("a",), ("b",), ("c",)], "user_id string")
+    at = lambda i: (D(2023, 1, 1 + i % 3), i, TS(2023, 1, 1 + i % 3), "abz"[i % 5 % 3])
+    events = spark.createDataFrame([(*at(i), ("login", "logout")[i % 2], None) for i in range(20)], EVENTS.trusted_schema)
+    deposits = spark.createDataFrame([(*at(i), 1.0, "usd", "pending", None) for i in range(9)], DEPOSITS.trusted_schema)
+    withdrawals = spark.createDataFrame([(*at(i), 1.0, "web", "usd", "pending", None) for i in range(4)], WITHDRAWALS.trusted_schema)
+    jobs.store_snapshot(lk, users, deposits, withdrawals, events, ["2023-01-01", "2023-01-02", "2023-01-03"])
+    expected = models.user_daily_snapshot(users, deposits, withdrawals, events)
+    got = sorted(map(tuple, jobs.read_curated(lk, "user_daily_snapshot").collect()))
+    assert got == sorted(map(tuple, expected.collect())) and {r[0] for r in got} == {"a", "b"}
+    assert stored == [few]
+
+
+def test_stored_logins_leave_out_accounts_with_other_events_on_every_day(spark):
+    lk = lake(spark)
+    users = spark.createDataFrame([(u,) for u in "abcd"], "user_id string")
+    # a: another event on both days; b: two on one day; c: a plain login; d: none; z is not listed.
+    seen = [("a", 1, "logout"), ("a", 2, "logout"), ("b", 1, "logout"), ("b", 1, "logout"), ("c", 1, "login"), ("c", 2, "logout"), ("z", 1, "login")]
+    events = spark.createDataFrame([(D(2023, 1, d), i, TS(2023, 1, d), u, e, None) for i, (u, d, e) in enumerate(seen)], EVENTS.trusted_schema)
+    jobs.store_logins(lk, users, events, 2, jobs.read_curated(lk, "dim_user"))
+    got = dict(map(tuple, jobs.read_curated(lk, "dim_user").collect()))
+    assert got == {"b": None, "c": TS(2023, 1, 1), "d": None}
+    assert got == dict(map(tuple, models.dim_user(users, events, "2023-01-01", "2023-01-02").collect()))
