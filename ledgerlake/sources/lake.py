@@ -195,14 +195,20 @@ class Lake:
         # the shuffle's own statistics (no extra sampling pass over the input).
         # A day is often far below the usual least partition size, and merged days would all
         # be written by one task.
-        least = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
-        usual = self.spark.conf.get(least)
-        self.spark.conf.set(least, "16k")
+        merging = "spark.sql.adaptive.coalescePartitions"
+        settings = {f"{merging}.minPartitionSize": "16k"}
+        if by_day:
+            # Merged tasks would be a few more than there are cores, and the last ones would run alone.
+            settings[f"{merging}.enabled"] = "false"
+        usual = {name: self.spark.conf.get(name) for name in settings}
+        for name, value in settings.items():
+            self.spark.conf.set(name, value)
         try:
             ((df if by_day else df.hint("rebalance", day_col)).write.mode("errorifexists")
              .partitionBy(day_col).parquet(staging, compression=COMPRESSION))
         finally:
-            self.spark.conf.set(least, usual)
+            for name, value in usual.items():
+                self.spark.conf.set(name, value)
         if nulls_to is not None:
             # Spark writes rows with a null partition value under this folder name.
             null_dir = f"{staging}/{day_col}=__HIVE_DEFAULT_PARTITION__"
