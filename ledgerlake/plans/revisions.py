@@ -68,14 +68,12 @@ def revise_curated(lake: Lake, changed: dict[str, list[str]]) -> None:
     if changed[EVENTS.name]:
         # A login that was taken back may leave an older one as the last.
         span = sorted(set().union(*(lake.days(TRUSTED, s.name, "batch_date") for s in TIMESTAMPED_FEEDS)))
-        logins = models.dim_user(users, jobs.read_trusted(lake, EVENTS), None, None, days=span)
-        lake.replace_table(merges.merge_dim_user(jobs.read_history(lake, "dim_user"), logins), CURATED, "dim_user")
+        jobs.store_logins(lake, users, jobs.read_trusted(lake, EVENTS), len(span), jobs.read_history(lake, "dim_user"))
 
     moved = lambda days: (jobs.read_trusted(lake, s, days=days) for s in (DEPOSITS, WITHDRAWALS))
     active = sorted(deposits | withdrawals | set(changed[EVENTS.name]))
     if active:
-        snapshot = models.user_daily_snapshot(users, *moved(active), jobs.read_trusted(lake, EVENTS, days=active))
-        lake.replace_days(snapshot, CURATED, "user_daily_snapshot", "date", active)
+        jobs.store_snapshot(lake, users, *moved(active), jobs.read_trusted(lake, EVENTS, days=active), active)
     later = {d for s in (DEPOSITS, WITHDRAWALS) for d in lake.days(TRUSTED, s.name, "batch_date") if levels and d >= min(levels)}
     counted = sorted(deposits | withdrawals | later)
     if counted:
